@@ -77,10 +77,13 @@ def raw_cells(line: Column, sep: Column) -> Column:
 
     A cell that starts with '"' runs to its closing quote ('""' escapes a quote);
     other cells run to the next separator. Quotes are kept here; ``unquote``
-    removes them. An empty line gives an empty array.
+    removes them. An empty line gives one empty cell.
     """
-    semi = F.regexp_extract_all(line, F.lit(r'(?:^|;)("(?:[^"]|"")*"|[^;]*)'), 1)
-    comma = F.regexp_extract_all(line, F.lit(r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'), 1)
+    # Every match consumes its leading separator (one is prepended for the first
+    # cell), so an empty first cell is never a zero-length match that would make
+    # the matcher skip the separator after it.
+    semi = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(r';("(?:[^"]|"")*"|[^;]*)'), 1)
+    comma = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), 1)
     return F.when(sep == ",", comma).otherwise(semi)
 
 
