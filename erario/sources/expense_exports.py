@@ -126,9 +126,10 @@ def _required_bound(tipo: Column) -> Column:
 
 
 def expense_file_paths(lines: DataFrame) -> DataFrame:
-    """Lines of files under ``landing/despesas/<ibge>/<stage>/`` with stage folder and municipality."""
+    """Lines of files under ``landing/despesas/<ibge>/<stage>/``, tagged with municipality and stage."""
     path = F.col("file_path")
-    return lines.filter((path_segment(path, 2) == "despesas") & path_segment(path, 4).isin(*STAGES))
+    tagged = lines.withColumns({"ibge_code": path_segment(path, 3), "tipo": path_segment(path, 4)})
+    return tagged.filter((path_segment(path, 2) == "despesas") & F.col("tipo").isin(*STAGES))
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
@@ -138,12 +139,11 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     header_cells (trimmed, unquoted), names (folded), pos_<field> for every
     logical field and ``binds`` (year, entity and all stage amounts found).
     """
-    head = expense_file_paths(lines).filter(F.col("line_no") == 1)
-    path = F.col("file_path")
+    head = lines.filter(F.col("line_no") == 1)
     base = head.select(
         "file_path",
-        path_segment(path, 3).alias("ibge_code"),
-        path_segment(path, 4).alias("tipo"),
+        "ibge_code",
+        "tipo",
         F.col("line").alias("header"),
         strip_left(F.col("line")).startswith("<").alias("is_html"),
         separator_of(F.col("line")).alias("sep"),
@@ -240,8 +240,10 @@ class ExpenseExports:
     needs them, so the large line table is scanned only for the parse itself.
     """
 
-    def __init__(self, lines: DataFrame):
-        self.lines = expense_file_paths(lines.select("file_path", "line_no", "line"))
+    def __init__(self, lines: DataFrame, tagged: bool = False):
+        """``lines`` is an export_lines table, or already tagged with ibge_code and tipo."""
+        cols = ["file_path", "line_no", "line"]
+        self.lines = lines.select(*cols, "ibge_code", "tipo") if tagged else expense_file_paths(lines.select(*cols))
         self.layouts = file_layouts(self.lines).persist(StorageLevel.MEMORY_AND_DISK)
         self.parsed = parse_lines(self.lines, self.layouts)
         self._status = None
