@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.operators import facts, revenue, staging
@@ -20,12 +21,22 @@ from erario.sources.tables import read_table
 class Landing:
     """Lazy access to the landing tables under ``root`` and to what is derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str, years: list[int] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        years: list[int] | None = None,
+        tables: dict[str, DataFrame] | None = None,
+    ):
+        """``tables`` replaces named landing tables, e.g. with a filtered subset of files."""
         self.spark = spark
         self.root = root
         self.years = years
+        self.tables = dict(tables or {})
 
     def table(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
         return read_table(self.spark, self.root, name)
 
     @cached_property
@@ -71,3 +82,10 @@ class Landing:
     @cached_property
     def revenue_summary(self) -> DataFrame:
         return revenue.revenue_summary(self.revenue_staging)
+
+    def materialize_facts(self) -> None:
+        """Persist both facts (small aggregates) so every KPI built from them reuses one computation."""
+        self.expense_fact = self.expense_fact.persist(StorageLevel.MEMORY_AND_DISK)
+        self.revenue_fact = self.revenue_fact.persist(StorageLevel.MEMORY_AND_DISK)
+        self.expense_fact.count()
+        self.revenue_fact.count()

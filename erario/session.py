@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(app: str = "erario", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    app: str = "erario", master: str | None = None, shuffle_partitions: int | None = None, driver_memory: str | None = None
+) -> SparkSession:
     """Session tuned for these jobs: AQE with skew-join splitting, UTC time, no UI."""
     b = (
         SparkSession.builder.appName(app)
@@ -21,6 +23,8 @@ def build_session(app: str = "erario", master: str | None = None, shuffle_partit
     )
     if master:
         b = b.master(master)
+    if driver_memory:
+        b = b.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b.getOrCreate()

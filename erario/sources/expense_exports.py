@@ -171,42 +171,37 @@ LAYOUT_POSITIONS = ("pos_ano", "pos_entidade", *[f"pos_{d}" for d in DIMENSIONS]
 def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every line of an expense file with its cells and typed fields.
 
-    Adds: raw (the cells as split), cell_<field> (trimmed, blank as NULL), is_blank, is_total, year_cell,
-    ano_celula, ano_nome, ano, the three dimensions and every amount field
-    (NULL when the file has no such column). Line 1 is kept with
-    ``is_header``; HTML pages parse as garbage and are filtered by status.
+    Adds: sep, raw (the cells as split), is_header, is_blank, is_total,
+    year_cell, ano_celula, ano_nome, ano, entidade, the three dimensions,
+    texto_<field> and the parsed value of every amount field (NULL when the
+    file has no such column), plus pos_<field> of the amounts. Line 1 is kept
+    with ``is_header``; HTML pages parse as garbage and are filtered by status.
+
+    Each projection keeps only what later steps read, so every stage stays
+    under the whole-stage code generation field limit.
     """
     layout = layouts.select("file_path", "ibge_code", "tipo", "sep", *LAYOUT_POSITIONS)
     j = join_small(spread(lines.select("file_path", "line_no", "line")), layout, "file_path")
     j = j.withColumn("raw", raw_cells(F.col("line"), F.col("sep")))
+    amount_pos = [f"pos_{f}" for f in AMOUNT_FIELDS]
+    keep = ["file_path", "line_no", "line", "ibge_code", "tipo", "sep", "raw", *amount_pos]
     # Only the bound cells are cleaned, each once, as plain (code-generated) expressions.
-    j = j.withColumns({f"cell_{p[4:]}": clean_cell(F.try_element_at(F.col("raw"), F.col(p))) for p in LAYOUT_POSITIONS})
-
-    def cell(pos: str) -> Column:
-        return F.col(f"cell_{pos[4:]}")
-
-    year_cell = cell("pos_ano")
-    entity = cell("pos_entidade")
+    named = {"ano": "year_cell", "entidade": "entidade", "orgao": "orgao", "unidade": "unidade", "funcao": "funcao"}
+    named.update({f: f"texto_{f}" for f in AMOUNT_FIELDS})
+    j = j.select(*keep, *[clean_cell(F.try_element_at(F.col("raw"), F.col(f"pos_{k}"))).alias(v) for k, v in named.items()])
+    year_cell = F.col("year_cell")
     is_total = F.coalesce(F.lower(year_cell).contains("total"), F.lit(False)) | F.coalesce(
-        F.lower(entity).isin(*TOTAL_ENTITY_CELLS), F.lit(False)
+        F.lower(F.col("entidade")).isin(*TOTAL_ENTITY_CELLS), F.lit(False)
     )
-    ano_celula = year_in_text(year_cell)
-    ano_nome = year_from_name(F.col("file_path"))
-    cols = {
-        "is_header": F.col("line_no") == 1,
-        "is_blank": is_blank_line(F.col("line"), F.col("sep")),
-        "year_cell": year_cell,
-        "entidade": entity,
-        "is_total": is_total,
-        "ano_celula": ano_celula,
-        "ano_nome": ano_nome,
-        "ano": F.coalesce(ano_celula, ano_nome),
-    }
-    for dim in DIMENSIONS:
-        cols[dim] = cell(f"pos_{dim}")
-    for field in AMOUNT_FIELDS:
-        cols[f"texto_{field}"] = cell(f"pos_{field}")
-    j = j.withColumns(cols)
+    j = j.withColumns(
+        {
+            "is_header": F.col("line_no") == 1,
+            "is_blank": is_blank_line(F.col("line"), F.col("sep")),
+            "is_total": is_total,
+            "ano_celula": year_in_text(year_cell),
+            "ano_nome": year_from_name(F.col("file_path")),
+        }
+    ).withColumn("ano", F.coalesce(F.col("ano_celula"), F.col("ano_nome")))
     j = with_brl_amounts(j, {f"__v_{f}": F.col(f"texto_{f}") for f in AMOUNT_FIELDS})
     return j.withColumns(
         {f: F.when(F.col(f"pos_{f}").isNotNull(), F.col(f"__v_{f}")).cast(MONEY) for f in AMOUNT_FIELDS}
@@ -245,7 +240,9 @@ class ExpenseExports:
         cols = ["file_path", "line_no", "line"]
         self.lines = lines.select(*cols, "ibge_code", "tipo") if tagged else expense_file_paths(lines.select(*cols))
         self.layouts = file_layouts(self.lines).persist(StorageLevel.MEMORY_AND_DISK)
-        self.parsed = parse_lines(self.lines, self.layouts)
+        # Validity needs one pass over every line and the rows a second one;
+        # persisting the parse (spilling to disk when large) saves re-parsing.
+        self.parsed = parse_lines(self.lines, self.layouts).persist(StorageLevel.MEMORY_AND_DISK)
         self._status = None
 
     @property
