@@ -27,6 +27,12 @@ REVENUE_HASH_COLUMNS = (
 
 _REVENUE_AMOUNTS = ("previsao", "arrecadacao", "para_mais", "para_menos")
 
+STAGING_SCHEMA = (
+    "id_linha_hash string, file_path string, line_no int, ibge_code string, tipo string, ano int, entidade string, "
+    "orgao string, unidade string, funcao string, bruto decimal(18,2), estornado decimal(18,2), reversao decimal(18,2), "
+    "restos decimal(18,2), estornado_restos decimal(18,2), liquido decimal(18,2), dt_extracao timestamp"
+)
+
 STAGING_COLUMNS = ("id_linha_hash", "file_path", "line_no", "ibge_code", "tipo", "ano", "entidade", "orgao", "unidade", "funcao", *AMOUNT_FIELDS, "dt_extracao")
 
 
