@@ -51,8 +51,9 @@ def with_brl_amounts(df: DataFrame, texts: dict[str, Column]) -> DataFrame:
     for n in names:
         s = F.col(f"__s_{n}")
         stage2[f"__e_{n}"] = s.isNull() | (s == "")
-        stage2[f"__p_{n}"] = F.coalesce(s.rlike(r"^\(.*\)$"), F.lit(False))
-        stage2[f"__i_{n}"] = F.regexp_replace(s, r"^\((.*)\)$", "$1")
+        paren = F.coalesce(s.startswith("(") & s.endswith(")") & (F.length(s) >= 2), F.lit(False))
+        stage2[f"__p_{n}"] = paren
+        stage2[f"__i_{n}"] = F.when(paren, s.substr(F.lit(2), F.length(s) - 2)).otherwise(s)
     df = df.withColumns(stage2)
     df = df.withColumns(
         {
