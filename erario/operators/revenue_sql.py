@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the revenue jobs, over a view named ``revenue_rows``.
+"""Check SQL (DuckDB dialect) for the revenue jobs, over a view named ``revenue_rows``.
 
 Used to check the Spark plans: each constant states what one job returns.
 """

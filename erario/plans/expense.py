@@ -1,7 +1,7 @@
 """Expense jobs over a landing root: parsing, binding, staging and the expense fact.
 
 Each function takes ``(spark, root)`` (plus optional parameters) and returns
-a DataFrame; nothing is collected to the driver.
+a DataFrame; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations

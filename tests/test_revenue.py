@@ -1,4 +1,4 @@
-"""Revenue jobs against their reference SQL run by DuckDB over the same tables."""
+"""Revenue jobs against their check SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
