@@ -189,3 +189,29 @@ def expense_fact(root):
         else:
             acc[1 if r["tipo"] == "liquidadas" else 2] += z(r["bruto"]) + z(r["restos"])
     return fact
+
+
+def _plain(v):
+    return "" if v is None else f"{v:.2f}"
+
+
+def row_hash(r):
+    import hashlib
+
+    parts = [r["tipo"], r["ibge_code"], str(r["ano"]), r["entidade"], r["orgao"], r["unidade"], r["funcao"]]
+    parts = ["" if p is None else p for p in parts] + [_plain(r[f]) for f in AMOUNTS]
+    return hashlib.md5("||".join(parts).encode("utf-8")).hexdigest()
+
+
+def staging(root):
+    """Rows kept when files load one batch each in ascending path order, appending unseen hashes."""
+    rows, _ = expense_rows(root)
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["file_path"], []).append(r)
+    seen, kept = set(), []
+    for path in sorted(by_file):
+        batch = [(r, row_hash(r)) for r in by_file[path]]
+        kept += [(r, h) for r, h in batch if h not in seen]
+        seen |= {h for _, h in batch}
+    return kept
