@@ -20,7 +20,7 @@ def drop_total_rows(exports: ExpenseExports) -> DataFrame:
     holds 'total' as a whole word (so 'Total Engenharia' is flagged);
     by_whole_cell: some trimmed cell equals 'total'. Any case.
     """
-    body = exports.parsed.filter(~F.col("is_header") & ~F.col("is_blank"))
+    body = exports.full.filter(~F.col("is_header") & ~F.col("is_blank"))
     body = join_small(body, exports.valid_files(), "file_path", "left_semi")
     cells = F.transform(raw_cells(F.col("line"), F.col("sep")), lambda x: F.lower(F.btrim(F.regexp_replace(x, '^"|"$', ""))))
     flags = body.select(

@@ -10,6 +10,26 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 100_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate once and cut its lineage.
+
+    With a checkpoint folder (``spark.checkpoint.dir``, shared by the
+    cluster) the result is a reliable checkpoint there, so later plans start
+    from a short scan instead of re-analysing the whole plan that made it;
+    without one it is persisted (recomputed from lineage if an executor is lost).
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    shared = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(shared)
+        return df.checkpoint(eager=True)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` to a side that is usually small, such as one row per file.
 
@@ -18,7 +38,7 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_row
     it; beyond that the join is a plain shuffle join, which adaptive execution
     splits when one key (a very large file) is skewed.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    small = materialize(small)
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

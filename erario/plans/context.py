@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.operators import facts, revenue, staging
+from erario.operators.joins import materialize
 from erario.sources.expense_exports import ExpenseExports
 from erario.sources.tables import read_table
 
@@ -84,8 +84,12 @@ class Landing:
         return revenue.revenue_summary(self.revenue_staging)
 
     def materialize_facts(self) -> None:
-        """Persist both facts (small aggregates) so every KPI built from them reuses one computation."""
-        self.expense_fact = self.expense_fact.persist(StorageLevel.MEMORY_AND_DISK)
-        self.revenue_fact = self.revenue_fact.persist(StorageLevel.MEMORY_AND_DISK)
-        self.expense_fact.count()
-        self.revenue_fact.count()
+        """Persist both facts, their totals and the year spine (small aggregates).
+
+        Every KPI of a bundle is built from these, so each is computed once.
+        """
+        self.expense_fact = materialize(self.expense_fact)
+        self.revenue_fact = materialize(self.revenue_fact)
+        for name in ("expense_totals", "revenue_totals", "available_years"):
+            self.__dict__.pop(name, None)
+            setattr(self, name, materialize(getattr(self, name)))

@@ -92,22 +92,26 @@ def dataset_rows(kpis: dict[str, DataFrame], years: DataFrame) -> DataFrame:
     """One row per written dataset: (kpi, ibge_code, ano, rows, cols).
 
     Every available year gets each KPI, except that the dimension datasets
-    exist only where their KPI has rows.
+    exist only where their KPI has rows. All KPIs are counted in one
+    aggregation and matched to the spine in one join.
     """
-    spine = years.select("ibge_code", "ano")
-    out = None
+    keys = None
     for kpi, df in kpis.items():
-        counts = df.groupBy("ibge_code", "ano").agg(F.count(F.lit(1)).alias("rows"))
-        how = "inner" if kpi in DIMENSION_KPIS else "left"
-        rows = spine.join(counts, ["ibge_code", "ano"], how).select(
-            F.lit(kpi).alias("kpi"),
-            "ibge_code",
-            "ano",
-            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-            F.lit(len(KPI_COLUMNS[kpi])).cast("int").alias("cols"),
-        )
-        out = rows if out is None else out.unionByName(rows)
-    return out
+        k = df.select(F.lit(kpi).alias("kpi"), "ibge_code", "ano")
+        keys = k if keys is None else keys.unionByName(k)
+    counts = keys.groupBy("kpi", "ibge_code", "ano").agg(F.count(F.lit(1)).alias("rows"))
+    names = F.array(*[F.lit(k) for k in kpis])
+    ncols = F.create_map(*[x for k in kpis for x in (F.lit(k), F.lit(len(KPI_COLUMNS[k])))])
+    grid = years.select("ibge_code", "ano", F.explode(names).alias("kpi"))
+    j = grid.join(counts, ["kpi", "ibge_code", "ano"], "left")
+    j = j.filter(~F.col("kpi").isin(*DIMENSION_KPIS) | F.col("rows").isNotNull())
+    return j.select(
+        "kpi",
+        "ibge_code",
+        "ano",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.element_at(ncols, F.col("kpi")).cast("int").alias("cols"),
+    )
 
 
 def previews(kpi: str, df: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ from erario.functions.text import (
     strip_left,
 )
 from erario.functions.years import year_from_name, year_in_text
-from erario.operators.joins import join_small, spread
+from erario.operators.joins import join_small, materialize, spread
 
 # Stage folders of the expense exports.
 STAGES = ("empenhadas", "liquidadas", "pagas")
@@ -239,16 +239,20 @@ class ExpenseExports:
         """``lines`` is an export_lines table, or already tagged with ibge_code and tipo."""
         cols = ["file_path", "line_no", "line"]
         self.lines = lines.select(*cols, "ibge_code", "tipo") if tagged else expense_file_paths(lines.select(*cols))
-        self.layouts = file_layouts(self.lines).persist(StorageLevel.MEMORY_AND_DISK)
+        self.layouts = materialize(file_layouts(self.lines))
         # Validity needs one pass over every line and the rows a second one;
         # persisting the parse (spilling to disk when large) saves re-parsing.
-        self.parsed = parse_lines(self.lines, self.layouts).persist(StorageLevel.MEMORY_AND_DISK)
+        # Every line parsed, with its raw text and split cells (recomputed when read).
+        self.full = parse_lines(self.lines, self.layouts)
+        # The typed fields only, persisted: file validity and the rows both read
+        # them, and the narrow rows are cheap to cache (spilling when large).
+        self.parsed = self.full.drop("line", "raw").persist(StorageLevel.MEMORY_AND_DISK)
         self._status = None
 
     @property
     def status(self) -> DataFrame:
         if self._status is None:
-            self._status = file_status(self.layouts, self.parsed).persist(StorageLevel.MEMORY_AND_DISK)
+            self._status = materialize(file_status(self.layouts, self.parsed))
         return self._status
 
     def valid_files(self) -> DataFrame:
