@@ -215,3 +215,68 @@ def staging(root):
         kept += [(r, h) for r, h in batch if h not in seen]
         seen |= {h for _, h in batch}
     return kept
+
+
+def _files(root):
+    files = {}
+    for r in table(root, "export_lines"):
+        files.setdefault(r["file_path"], []).append(r)
+    for v in files.values():
+        v.sort(key=lambda r: r["line_no"])
+    return files
+
+
+def _expense_file(path):
+    parts = path.split("/")
+    return len(parts) >= 5 and parts[1] == "despesas" and parts[3] in STAGES
+
+
+def _raw(line, sep):
+    return next(csv.reader([line], delimiter=sep, quotechar='"')) if line else [""]
+
+
+def normalized_headers(root):
+    """Header names as the generic loader normalises them, per non-HTML expense file."""
+    out = {}
+    for path, lines in _files(root).items():
+        if not _expense_file(path) or lines[0]["line_no"] != 1:
+            continue
+        h = lines[0]["line"]
+        if h.lstrip(EDGE).startswith("<"):
+            continue
+        sep = ";" if h.count(";") >= h.count(",") else ","
+        names = []
+        for c in _raw(h, sep):
+            c = c.replace("﻿", "").strip(EDGE).replace("–", "-").replace("—", "-").lower()
+            c = re.sub(r"_+", "_", re.sub(r"[\s\-/]", "_", c))
+            names.append(c)
+        if "exercicio" not in names:
+            names = ["exercicio" if n == "exercício" else n for n in names]
+        out[path] = names
+    return out
+
+
+def derived_years(root):
+    """(ano_celula, ano_nome, ano, origem) of every non-total data line of valid files."""
+    rows, status = expense_rows(root)
+    out = {}
+    for path, lines in _files(root).items():
+        if status.get(path, "x") is not None:
+            continue
+        h = lines[0]["line"]
+        sep = ";" if h.count(";") >= h.count(",") else ","
+        names = [key(c) if c is not None else None for c in cells_of(h, sep)]
+        yp = names.index("exercicio") if "exercicio" in names else (names.index("ano") if "ano" in names else None)
+        ep = names.index("entidade")
+        ny = first4(path.split("/")[-1])
+        for r in lines[1:]:
+            c = cells_of(r["line"], sep)
+            if all(x is None for x in c):
+                continue
+            yc = c[yp] if yp < len(c) else None
+            ent = c[ep] if ep < len(c) else None
+            if (yc and "total" in yc.lower()) or (ent and ent.lower() in ("total", "total geral")):
+                continue
+            cy = first4(yc)
+            out[(path, r["line_no"])] = (cy, ny, cy or ny, "celula" if cy else ("nome" if ny else "nenhum"))
+    return out
