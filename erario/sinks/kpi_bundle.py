@@ -88,22 +88,16 @@ def write_dataset(df: DataFrame, path: str) -> None:
     )
 
 
-def dataset_rows(kpis: dict[str, DataFrame], years: DataFrame) -> DataFrame:
+def dataset_rows(counts: DataFrame, years: DataFrame, names: list[str]) -> DataFrame:
     """One row per written dataset: (kpi, ibge_code, ano, rows, cols).
 
-    Every available year gets each KPI, except that the dimension datasets
-    exist only where their KPI has rows. All KPIs are counted in one
-    aggregation and matched to the spine in one join.
+    ``counts`` holds (kpi, ibge_code, ano, rows). Every available year gets
+    each KPI, except that the dimension datasets exist only where their KPI
+    has rows.
     """
-    keys = None
-    for kpi, df in kpis.items():
-        k = df.select(F.lit(kpi).alias("kpi"), "ibge_code", "ano")
-        keys = k if keys is None else keys.unionByName(k)
-    counts = keys.groupBy("kpi", "ibge_code", "ano").agg(F.count(F.lit(1)).alias("rows"))
-    names = F.array(*[F.lit(k) for k in kpis])
-    ncols = F.create_map(*[x for k in kpis for x in (F.lit(k), F.lit(len(KPI_COLUMNS[k])))])
-    grid = years.select("ibge_code", "ano", F.explode(names).alias("kpi"))
-    j = grid.join(counts, ["kpi", "ibge_code", "ano"], "left")
+    ncols = F.create_map(*[x for k in names for x in (F.lit(k), F.lit(len(KPI_COLUMNS[k])))])
+    grid = years.select("ibge_code", "ano", F.explode(F.array(*[F.lit(k) for k in names])).alias("kpi"))
+    j = grid.join(counts.select("kpi", "ibge_code", "ano", "rows"), ["kpi", "ibge_code", "ano"], "left")
     j = j.filter(~F.col("kpi").isin(*DIMENSION_KPIS) | F.col("rows").isNotNull())
     return j.select(
         "kpi",
@@ -114,38 +108,52 @@ def dataset_rows(kpis: dict[str, DataFrame], years: DataFrame) -> DataFrame:
     )
 
 
-def previews(kpi: str, df: DataFrame) -> DataFrame:
-    """JSON preview per municipality-year: ``{rows, cols, sample}`` with the first five rows."""
-    cols = KPI_COLUMNS[kpi]
-    body = [c for c in cols if c not in ("ibge_code",)]
+def ranked_rows(kpi: str, df: DataFrame) -> DataFrame:
+    """Each row of a KPI as JSON with its preview rank within its municipality-year."""
+    body = [c for c in KPI_COLUMNS[kpi] if c != "ibge_code"]
     w = Window.partitionBy("ibge_code", "ano").orderBy(*_order(kpi))
-    ranked = _csv_ready(kpi, df).withColumn("_rank", F.row_number().over(w))
-    n = ranked.groupBy("ibge_code", "ano").agg(F.count(F.lit(1)).alias("rows"))
-    top = ranked.filter(F.col("_rank") <= PREVIEW_ROWS).groupBy("ibge_code", "ano").agg(
-        F.array_sort(F.collect_list(F.struct("_rank", F.to_json(F.struct(*body), {"ignoreNullFields": "false"}).alias("j")))).alias("s")
+    r = _csv_ready(kpi, df).withColumn("_rank", F.row_number().over(w))
+    return r.select(
+        F.lit(kpi).alias("kpi"), "ibge_code", "ano", "_rank", F.to_json(F.struct(*body), {"ignoreNullFields": "false"}).alias("j")
+    )
+
+
+def previews_and_counts(kpis: dict[str, DataFrame]) -> DataFrame:
+    """Per (kpi, municipality, year): row count and JSON preview ``{rows, cols, sample}``.
+
+    All KPIs are ranked, unioned and aggregated once; each sample keeps at
+    most five rows, so no group is ever gathered whole.
+    """
+    u = None
+    for kpi, df in kpis.items():
+        r = ranked_rows(kpi, df)
+        u = r if u is None else u.unionByName(r)
+    g = u.groupBy("kpi", "ibge_code", "ano").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.array_sort(F.collect_list(F.when(F.col("_rank") <= PREVIEW_ROWS, F.struct("_rank", "j")))).alias("s"),
+    )
+    cols = F.create_map(
+        *[x for k in kpis for x in (F.lit(k), F.to_json(F.array(*[F.lit(c) for c in KPI_COLUMNS[k] if c != "ibge_code"])))]
     )
-    j = n.join(top, ["ibge_code", "ano"], "left")
     doc = F.concat(
         F.lit('{"rows":'),
         F.col("rows").cast("string"),
         F.lit(',"cols":'),
-        F.to_json(F.array(*[F.lit(c) for c in body])),
+        F.element_at(cols, F.col("kpi")),
         F.lit(',"sample":['),
-        F.array_join(F.transform(F.coalesce(F.col("s"), F.array()), lambda x: x["j"]), ","),
+        F.array_join(F.transform(F.col("s"), lambda x: x["j"]), ","),
         F.lit("]}"),
     )
-    return j.select(F.lit(kpi).alias("kpi"), "ibge_code", "ano", doc.alias("json"))
+    return g.select("kpi", "ibge_code", "ano", "rows", doc.alias("json"))
 
 
 def write_bundle(kpis: dict[str, DataFrame], years: DataFrame, coverage_docs: DataFrame, root: str) -> DataFrame:
     """Write every KPI, its previews and the coverage JSON under ``root``; return the dataset rows."""
-    pv = None
-    for kpi, df in kpis.items():
+    for kpi, df in list(kpis.items()):
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         kpis[kpi] = df
         write_dataset(_csv_ready(kpi, df), f"{root}/{kpi}")
-        p = previews(kpi, df)
-        pv = p if pv is None else pv.unionByName(p)
+    pv = previews_and_counts(kpis).persist(StorageLevel.MEMORY_AND_DISK)
     (
         pv.repartition("kpi", "ibge_code", "ano")
         .select("kpi", "ibge_code", "ano", "json")
@@ -161,7 +169,7 @@ def write_bundle(kpis: dict[str, DataFrame], years: DataFrame, coverage_docs: Da
         .partitionBy("ibge_code", "ano")
         .text(f"{root}/_coverage")
     )
-    return dataset_rows(kpis, years)
+    return dataset_rows(pv, years, list(kpis))
 
 
 def ptbr_lines(by_entity: DataFrame) -> DataFrame:
