@@ -207,3 +207,24 @@ def rank_municipalities(exec_global: DataFrame, municipalities: DataFrame) -> Da
     return j.select(
         "state", "ano", F.row_number().over(w).cast("int").alias("rank"), "ibge_code", "name", "pago"
     )
+
+
+def execution_rates(years: DataFrame, exp_totals: DataFrame) -> DataFrame:
+    """Settlement and payment rates per spine year: settled / committed and paid / settled.
+
+    A rate is NULL when its denominator is zero or the year has no expenses.
+    """
+    j = _spine_join(years, exp_totals)
+
+    def rate(num: str, den: str) -> F.Column:
+        return F.when(F.col(den) != 0, F.col(num).cast("double") / F.col(den).cast("double"))
+
+    return j.select(
+        "ibge_code",
+        "ano",
+        _z("empenhado").alias("empenhado"),
+        _z("liquidado").alias("liquidado"),
+        _z("pago").alias("pago"),
+        rate("liquidado", "empenhado").alias("taxa_liquidacao"),
+        rate("pago", "liquidado").alias("taxa_pagamento"),
+    )

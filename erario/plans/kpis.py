@@ -97,3 +97,9 @@ def rank_municipalities(spark: SparkSession, root: str) -> DataFrame:
     """Municipalities of each state ranked by paid expense per year."""
     L = Landing(spark, root)
     return kpis.rank_municipalities(kpis.execution_global(L.available_years, L.expense_totals), L.table("municipalities"))
+
+
+def execution_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Settlement (settled / committed) and payment (paid / settled) rates per municipality and year."""
+    L = Landing(spark, root)
+    return kpis.execution_rates(L.available_years, L.expense_totals)

@@ -67,3 +67,11 @@ def test_bundle_round_trip(spark, sf0001, tmp_path):
     assert rows.filter("kpi = 'execution_global'").count() > 0
     series = sorted(tuple(r) for r in export.read_kpi_series(spark, out).collect())
     assert series == sorted(tuple(r) for r in kpis.execution_global(spark, sf0001).collect())
+
+
+def test_execution_rates(spark, sf001):
+    g = {(r.ibge_code, r.ano): r for r in kpis.execution_global(spark, sf001).collect()}
+    for r in kpis.execution_rates(spark, sf001).collect():
+        e = g[(r.ibge_code, r.ano)]
+        assert r.taxa_liquidacao == (float(e.liquidado) / float(e.empenhado) if e.empenhado != 0 else None)
+        assert r.taxa_pagamento == (float(e.pago) / float(e.liquidado) if e.liquidado != 0 else None)
