@@ -100,3 +100,12 @@ WITH s AS ({REVENUE_STAGING_SQL})
 SELECT file_path, line_no, ibge_code, ano, codigo, especificacao
 FROM s WHERE upper(codigo) = 'TOTAL' OR upper(especificacao) = 'TOTAL'
 """
+
+FOLD_LABELS_SQL = f"""
+WITH t AS (
+  SELECT especificacao AS texto FROM revenue_rows WHERE especificacao IS NOT NULL
+  UNION SELECT subitem FROM revenue_rows WHERE subitem IS NOT NULL
+),
+f AS (SELECT texto, strip_accents(lower(trim(texto, {_EDGE}))) AS folded FROM t)
+SELECT texto, folded, trim(regexp_replace(folded, '[^\\p{{L}}\\p{{N}}]+', '_', 'g'), '_') AS chave FROM f
+"""

@@ -20,6 +20,7 @@ CASES = [
     ("revenue_fact_by_label", revenue.revenue_fact_by_label, revenue_sql.REVENUE_FACT_BY_LABEL_SQL),
     ("revenue_by_code", revenue.revenue_by_code, revenue_sql.REVENUE_BY_CODE_SQL),
     ("check_total_rows", quality.check_total_rows, revenue_sql.TOTAL_ROWS_SQL),
+    ("fold_labels", revenue.fold_labels, revenue_sql.FOLD_LABELS_SQL),
 ]
 
 
