@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.llm.decontamination import find_items, ids_digest
+from erario.llm.language_model import score_texts, train_model
 from erario.llm.mixing import count_words, mix_sources
 from erario.llm.near_duplicates import fingerprint_documents, group_fingerprints
 from erario.llm.page_text import extract_text
+from erario.llm.quality import score_quality
+from erario.llm.repeats import remove_repeats
 from erario.llm.sharding import shard_by_bytes, text_bytes
 from erario.llm.warc import read_archives, write_archives
+from erario.llm.weighted_sampling import as_text, fingerprint, likeness, with_next
 from erario.session import run_dir
 
 
@@ -66,3 +70,47 @@ def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page and its length."""
     found = extract_text(_table(spark, root, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def compare_edited_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every text and of an edit whose last third comes from the next document, and how alike they are."""
+    docs = _table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = with_next(docs.withColumn("print", fingerprint(F.col("text"))), "doc_id", ["text", "print"])
+    n = F.length("text")
+    third = F.floor(n / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third))
+    pairs = pairs.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "print", "next_print")
+    pairs = pairs.withColumn("edited_print", fingerprint(F.col("edited")))
+    return pairs.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(F.col("print")).alias("fingerprint"),
+        as_text(F.col("edited_print")).alias("edited_fingerprint"),
+        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        likeness(F.col("print"), F.col("next_print")).alias("near_next"),
+    )
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from the labels of two thirds of the ids; the others are held out."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    score = score_quality(docs, _table(spark, root, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def score_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every text under a bigram model learned from six sevenths of the documents."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    parts, total, distinct = train_model(docs.where(~held_out))
+    scored = score_texts(docs.withColumn("held_out", held_out), parts, total, distinct)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every text without the bytes of any 200-byte string that also starts elsewhere."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return remove_repeats(docs, 200).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
