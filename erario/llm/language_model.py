@@ -160,7 +160,7 @@ def count_ngrams(texts: DataFrame, buckets: int, text: str = "text") -> DataFram
     return texts.select(text).mapInPandas(count, "bucket int, pairs boolean, keys binary, counts binary")
 
 
-def train_model(texts: DataFrame, text: str = "text", bucket_bytes: int = 16 << 20, part_bytes: int = 256 << 20) -> tuple[list, int, int]:
+def train_model(texts: DataFrame, text: str = "text", bucket_bytes: int = 16 << 20, part_bytes: int = 128 << 20) -> tuple[list, int, int]:
     """Model parts as broadcasts of about ``part_bytes`` at most, the number of tokens, and of distinct words."""
     sc = texts.sparkSession.sparkContext
     size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0

@@ -2,7 +2,7 @@
 
 Any string of ``length`` bytes holds an anchor: the smallest hash among its short pieces. Equal strings have the same
 anchor at the same place, so only the surroundings of anchors that occur again need comparing, and those of one anchor
-meet in one task. There their suffixes are sorted by prefix doubling. Neighbours in suffix order that agree in
+meet in one task. There their suffixes are numbered by prefix doubling and sorted. Neighbours in that order which agree in
 ``length`` bytes are one string at several positions: all but the smallest have a longest previous factor of at least
 that length, and all but the largest have a later match as long.
 """
@@ -57,26 +57,21 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def repeated_anchors(texts: DataFrame, length: int, text: str) -> np.ndarray:
-    """A bitmap of the hashes of anchors that occur more than once."""
+    """A bitmap of the hashes of anchors that occur in different texts, or more than once in one."""
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for t in batch[text]:
-                yield pd.DataFrame({"slot": _slots(anchors(t.encode("utf-8", "replace"), length)[1])})
-
-    def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, n = [], 0
-        for frame in found(batches):
-            held.append(frame)
-            n += len(frame)
-            if n > 1 << 16:
-                yield pd.concat(held)
-                held, n = [], 0
-        if held:
-            yield pd.concat(held)
-
-    slots = texts.select(text).mapInPandas(joined, "slot long").groupBy("slot").agg(F.count("*").alias("n")).where("n > 1")
-    words = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
+            held = []
+            for k, t in zip(batch["k"], batch[text]):
+                slots, n = np.unique(_slots(anchors(t.encode("utf-8", "replace"), length)[1]), return_counts=True)
+                held.append((slots, np.full(len(slots), k), n > 1))
+            if held:
+                slot, k, again = (np.concatenate(x) for x in zip(*held))
+                yield pd.DataFrame({"slot": slot.astype(np.int32), "k": k, "again": again})
+
+    seen = texts.select("k", text).mapInPandas(found, "slot int, k long, again boolean").groupBy("slot")
+    slots = seen.agg(F.min("k").alias("a"), F.max("k").alias("b"), F.max("again").alias("again")).where("again or a <> b")
+    words = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, slot & 63)")).alias("bits"))
     bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
     rows = words.toArrow()
     bitmap[rows["word"].to_numpy()] = rows["bits"].to_numpy()
@@ -84,21 +79,25 @@ def repeated_anchors(texts: DataFrame, length: int, text: str) -> np.ndarray:
 
 
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Rank of the ``length`` bytes (8 at least) at each position in suffix order; equal strings have equal ranks."""
-    width = 8
-    rank = np.zeros(len(data) - width + 1, np.uint64)
-    for i in range(width):
-        rank = rank << np.uint64(8) | data[i : len(data) - width + 1 + i]
-    rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
+    """A number for the ``length`` bytes at each position, by prefix doubling; equal strings have equal numbers.
+
+    Numbers are 64-bit hashes of the two halves' numbers. They put equal prefixes side by side like ranks in
+    alphabetical order would, but need no sorting at each doubling.
+    """
+    rank, width = (data.astype(np.uint64) + np.uint64(1)) * _A, 1
     while width < length:
         more = min(width, length - width)
-        rank = np.unique(rank[:-more] << np.uint64(32) | rank[more:], return_inverse=True)[1].astype(np.uint64)
+        head, tail = rank[:-more], rank[more:]
+        rank = (head * _B) ^ (head >> np.uint64(29))
+        rank += tail ^ (tail >> np.uint64(31))
+        rank *= _A
         width += more
-    return rank
+    return rank ^ (rank >> np.uint64(32))
 
 
 def match_regions(rows: pd.DataFrame, length: int, keep_first: bool) -> pd.DataFrame:
     """Spans (k, l, start, end) of repeated strings in regions, each given by its text (k, l), place and bytes."""
+    rows = rows.drop_duplicates(["key", "k", "l", "at"], ignore_index=True)  # equal texts from different tasks
     same = rows.groupby(["key", "left", "region"], sort=False)
     size, nth = same["at"].transform("size").to_numpy(), same.cumcount().to_numpy()
     start = (rows["at"] - rows["left"]).to_numpy()
@@ -120,12 +119,11 @@ def match_regions(rows: pd.DataFrame, length: int, keep_first: bool) -> pd.DataF
     rank = rank[begins[region] + offset]
     text = pd.factorize(pd.MultiIndex.from_frame(kept[["k", "l"]]), sort=True)[0].astype(np.int64)
     place = (text[region] << 40) + start[region] + offset
-    order = np.lexsort((place, rank))
+    order = np.argsort(rank)
     rank, place = rank[order], place[order]
     new = np.concatenate(([True], rank[1:] != rank[:-1]))
-    of = np.cumsum(new) - 1
-    first = place[new]
-    last = place[np.concatenate((np.flatnonzero(new)[1:] - 1, [len(place) - 1]))]
+    of, begin = np.cumsum(new) - 1, np.flatnonzero(new)
+    first, last = np.minimum.reduceat(place, begin), np.maximum.reduceat(place, begin)
     repeated = place > first[of]
     if not keep_first:
         repeated |= place < last[of]
@@ -136,13 +134,17 @@ def match_regions(rows: pd.DataFrame, length: int, keep_first: bool) -> pd.DataF
 
 
 def find_repeats(texts: DataFrame, length: int, text: str, keep_first: bool) -> DataFrame:
-    """(k, l, spans) for distinct texts with keys k and l: where strings of ``length`` bytes occur again."""
+    """(k, l, spans) for texts with keys k and l, equal for equal texts: where strings of ``length`` bytes occur again."""
     bitmap = texts.sparkSession.sparkContext.broadcast(repeated_anchors(texts, length, text))
 
     def regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()  # a task sends the regions of equal texts once
         for batch in batches:
             rows, size = [], 0
             for k, l, t in zip(batch["k"], batch["l"], batch[text]):
+                if (k, l) in seen:
+                    continue
+                seen.add((k, l))
                 data = t.encode("utf-8", "replace")
                 at, hashes = anchors(data, length)
                 slot = _slots(hashes)
@@ -202,7 +204,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", doc_i
     body = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.withColumns({"k": F.xxhash64(body), "l": F.xxhash64(F.lit(1), body)})
     long_enough = keyed.where(F.octet_length(text) >= length)
-    found = find_repeats(long_enough.select("k", "l", text).dropDuplicates(["k", "l"]), length, text, keep_first)
+    found = find_repeats(long_enough.select("k", "l", text), length, text, keep_first)
     copies = long_enough.groupBy("k", "l").agg(F.count("*").alias("__copies"), F.min(doc_id).alias("__first")).where("__copies > 1")
     marks = found.join(copies, ["k", "l"], "full")
     whole = F.col("__copies").isNotNull()
