@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.text import raw_cells
+from erario.functions.text import clean_cell
 from erario.operators.joins import join_small
 from erario.sources.expense_exports import AMOUNT_FIELDS, ExpenseExports
 
@@ -22,13 +22,12 @@ def drop_total_rows(exports: ExpenseExports) -> DataFrame:
     """
     body = exports.full.filter(~F.col("is_header") & ~F.col("is_blank"))
     body = join_small(body, exports.valid_files(), "file_path", "left_semi")
-    cells = F.transform(raw_cells(F.col("line"), F.col("sep")), lambda x: F.lower(F.btrim(F.regexp_replace(x, '^"|"$', ""))))
     flags = body.select(
         "file_path",
         "line_no",
         F.coalesce(F.lower(F.col("year_cell")).contains("total"), F.lit(False)).alias("by_year_cell"),
         F.exists(F.col("raw"), lambda x: x.rlike(TOTAL_WORD)).alias("by_word"),
-        F.exists(cells, lambda x: x == "total").alias("by_whole_cell"),
+        F.coalesce(F.exists(F.col("raw"), lambda x: F.coalesce(F.lower(clean_cell(x)) == "total", F.lit(False))), F.lit(False)).alias("by_whole_cell"),
     )
     return flags.filter(F.col("by_year_cell") | F.col("by_word") | F.col("by_whole_cell"))
 

@@ -34,7 +34,8 @@ def normalized_names(header: Column, sep: Column) -> Column:
 
     'exercício' becomes 'exercicio' unless that name is already present.
     """
-    names = F.transform(csv_cells(header, sep), _loader_name)
+    plain = F.replace(header, F.lit("\ufeff"), F.lit(""))  # before splitting, or a quoted first name keeps its quotes
+    names = F.transform(csv_cells(plain, sep), _loader_name)
     return F.when(F.array_contains(names, "exercicio"), names).otherwise(
         F.transform(names, lambda x: F.when(x == "exercício", F.lit("exercicio")).otherwise(x))
     )

@@ -39,7 +39,7 @@ def write_kpi_bundle(L: Landing, out: str, only: DataFrame | None = None) -> Dat
         ks = {k: v.join(only, ["ibge_code", "ano"], "left_semi") for k, v in ks.items()}
         years = years.join(only, ["ibge_code", "ano"], "left_semi")
     cov = kpis.coverage_json(ks["coverage_report"])
-    return kpi_bundle.write_bundle(ks, years, cov, out)
+    return kpi_bundle.write_bundle(ks, years, cov, out, only)
 
 
 def export_kpi_bundle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -1,17 +1,19 @@
 """The yearly KPI bundle: CSV datasets by municipality and year, JSON previews and coverage JSON.
 
 Each KPI is computed once for every municipality and year and written with
-``partitionBy('ibge_code', 'ano')`` under dynamic partition overwrite, so the
-exported municipality-years are replaced and all others are left untouched.
+``partitionBy('ibge_code', 'ano')``. A full export replaces everything; a refresh
+replaces or empties its municipality-years and leaves all others untouched.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.functions.amounts import format_brl
+from erario.sinks.tables import empty_partitions
 
 # Column count of each KPI dataset as published (municipality and year included).
 KPI_COLUMNS = {
@@ -76,12 +78,30 @@ def _csv_ready(kpi: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def write_dataset(df: DataFrame, path: str) -> None:
-    """Write one KPI as CSV under ``path/ibge_code=<m>/ano=<y>/``, one file per municipality-year."""
+def read_partitions(spark: SparkSession, path: str) -> DataFrame | None:
+    """The municipality-years stored under ``path``; None before the first export."""
+    try:
+        stored = spark.read.schema("ibge_code string, ano int").csv(path)
+    except AnalysisException:
+        return None
+    return stored.select("ibge_code", "ano").distinct()
+
+
+def write_dataset(df: DataFrame, path: str, only: DataFrame | None = None) -> None:
+    """Write one KPI as CSV under ``path/ibge_code=<m>/ano=<y>/``, one file per municipality-year.
+
+    The whole dataset is replaced, or with ``only`` just those municipality-years; those without rows are emptied.
+    """
+    if only is not None:
+        stored = read_partitions(df.sparkSession, path)
+        if stored is not None:
+            gone = stored.join(only, ["ibge_code", "ano"], "left_semi").join(df, ["ibge_code", "ano"], "left_anti").collect()
+            if gone:  # one row for each municipality-year of the refresh that lost this KPI
+                empty_partitions(df, path, [r.asDict() for r in gone], "csv")
     (
         df.repartition("ibge_code", "ano")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if only is None else "dynamic")
         .options(**CSV_OPTIONS)
         .partitionBy("ibge_code", "ano")
         .csv(path)
@@ -147,25 +167,28 @@ def previews_and_counts(kpis: dict[str, DataFrame]) -> DataFrame:
     return g.select("kpi", "ibge_code", "ano", "rows", doc.alias("json"))
 
 
-def write_bundle(kpis: dict[str, DataFrame], years: DataFrame, coverage_docs: DataFrame, root: str) -> DataFrame:
+def write_bundle(
+    kpis: dict[str, DataFrame], years: DataFrame, coverage_docs: DataFrame, root: str, only: DataFrame | None = None
+) -> DataFrame:
     """Write every KPI, its previews and the coverage JSON under ``root``; return the dataset rows."""
+    mode = "static" if only is None else "dynamic"
     for kpi, df in list(kpis.items()):
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         kpis[kpi] = df
-        write_dataset(_csv_ready(kpi, df), f"{root}/{kpi}")
+        write_dataset(_csv_ready(kpi, df), f"{root}/{kpi}", only)
     pv = previews_and_counts(kpis).persist(StorageLevel.MEMORY_AND_DISK)
     (
         pv.repartition("kpi", "ibge_code", "ano")
         .select("kpi", "ibge_code", "ano", "json")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", mode)
         .partitionBy("kpi", "ibge_code", "ano")
         .text(f"{root}/_previews")
     )
     (
         coverage_docs.repartition("ibge_code", "ano")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", mode)
         .partitionBy("ibge_code", "ano")
         .text(f"{root}/_coverage")
     )
