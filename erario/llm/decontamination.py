@@ -216,7 +216,7 @@ def remove_spans(marked: DataFrame, text: str = "text") -> DataFrame:
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([cut_spans(t, [(s["start"], s["end"]) for s in found]) for t, found in zip(texts, spans)])
+        return pd.Series([cut_spans(t or "", [(s["start"], s["end"]) for s in found]) for t, found in zip(texts, spans)])
 
     return marked.withColumn(text, F.when(F.size("spans") > 0, cut(F.col(text), F.col("spans"))).otherwise(F.col(text)))
 

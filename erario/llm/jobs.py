@@ -75,7 +75,7 @@ def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
 def compare_edited_texts(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every text and of an edit whose last third comes from the next document, and how alike they are."""
     docs = _table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(docs.withColumn("print", fingerprint(F.col("text"))), "doc_id", ["text", "print"])
+    pairs = with_next(docs, "doc_id", ["text"], {"print": fingerprint(F.col("text"))})
     n = F.length("text")
     third = F.floor(n / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third))

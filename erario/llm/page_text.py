@@ -82,10 +82,10 @@ def tag_weights(pages: list[str], most: float = 8.0, least: float = 0.01) -> dic
     inside, outside = Counter(), Counter()
     for page in pages:
         depth = 0
-        for tag, _, _ in tokens(page):
+        for tag, _, beside in tokens(page):
             if tag in ARTICLES:
                 depth += 1
-            if tag:
+            if tag and not beside:
                 (inside if depth and tag.strip("/") not in ARTICLES else outside)[tag.strip("/")] += 1
             if tag.startswith("/") and tag[1:] in ARTICLES:
                 depth -= 1
@@ -95,8 +95,11 @@ def tag_weights(pages: list[str], most: float = 8.0, least: float = 0.01) -> dic
 def main_text(page: str | None, weights: dict[str, float], unknown: float = -0.5) -> str:
     """The main text of a page: blocks in page order, joined by one space; empty if the page has none."""
     parts = tokens(page or "")
-    best, begin, end, score, start = 0.0, 0, 0, 0.0, 0
+    best, begin, end, score, start, depth = 0.0, 0, 0, 0.0, 0, 0
     for i, (tag, text, beside) in enumerate(parts):
+        depth += (tag in ARTICLES) - (tag[:1] == "/" and tag[1:] in ARTICLES)
+        if beside and depth > 0:
+            continue  # an aside or advert amid an article doesn't end it
         if tag:
             score += weights.get(tag.strip("/"), unknown)
         else:

@@ -99,14 +99,18 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.hex(x)), "-")
 
 
-def with_next(docs: DataFrame, order: str, columns: list[str], rows_per_part: int = 1000) -> DataFrame:
-    """``docs`` with ``next_<column>`` of the row after it in descending ``order``; after the last comes the first.
-
-    ``order`` is a whole number; nulls come last, and rows that share it go by the columns. Rows are dealt into ranges
-    of ``order``, and each range also gets the first row of the one after it, so no task sees more than a range.
+def with_next(
+    docs: DataFrame, order: str, columns: list[str], added: dict[str, Column], rows_per_part: int = 1000, most_parts: int = 50_000
+) -> DataFrame:
+    """``docs`` with the columns ``added``, and ``next_<column>`` of the row after it in descending ``order``.
+
+    That holds for ``columns`` and ``added``, which are made from them. After the last row comes the first. ``order`` is
+    a whole number; nulls come last, and rows that share it go by the columns. Rows are dealt into ranges of ``order``,
+    and each range also gets the first row of the one after it, so no task sees more than a range. The first rows' ids,
+    at most ``most_parts``, are sent to all workers.
     """
     seen = docs.agg(F.count("*"), F.min(order), F.max(order)).first()
-    parts, low, high = max(1, seen[0] // rows_per_part), seen[1] or 0, seen[2] or 0
+    parts, low, high = max(1, min(most_parts, seen[0] // rows_per_part)), seen[1] or 0, seen[2] or 0
     width = (high - low) // parts + 1
     docs = docs.withColumn("__part", F.coalesce(F.floor((F.col(order) - F.lit(low)) / F.lit(width)).cast("long"), F.lit(-1)))
     every = Window.orderBy(F.desc("__part"))  # over one row for each range
@@ -114,16 +118,16 @@ def with_next(docs: DataFrame, order: str, columns: list[str], rows_per_part: in
     heads = docs.groupBy("__part").agg(F.max(order).alias("__head"))
     head = F.struct("__part", "__head")
     heads = heads.select(F.col("__part").alias("into"), F.coalesce(F.lead(head).over(every), F.first(head).over(turned)).alias("after"))
-    value = F.struct(*columns)
     borrowed = (
-        docs.join(heads, (F.col("__part") == F.col("after.__part")) & F.col(order).eqNullSafe(F.col("after.__head")))
+        docs.join(F.broadcast(heads), (F.col("__part") == F.col("after.__part")) & F.col(order).eqNullSafe(F.col("after.__head")))
         .groupBy("into")
-        .agg(F.min(value).alias("__value"))
+        .agg(F.min(F.struct(*columns)).alias("first"))
+        .select(F.col("into").alias("__part"), "first.*", F.lit(True).alias("__borrowed"))
     )
     others = [c for c in docs.columns if c not in columns]
-    rows = docs.select(*others, value.alias("__value"), F.lit(False).alias("__borrowed")).unionByName(
-        borrowed.select(F.col("into").alias("__part"), "__value", F.lit(True).alias("__borrowed")), allowMissingColumns=True
-    )
+    rows = docs.withColumn("__borrowed", F.lit(False)).unionByName(borrowed, allowMissingColumns=True).withColumns(added)
+    rows = rows.select(*others, "__borrowed", F.struct(*columns, *added).alias("__value"))
     in_order = Window.partitionBy("__part").orderBy("__borrowed", F.desc_nulls_last(order), "__value")
     rows = rows.withColumn("__next", F.lead("__value").over(in_order)).where(~F.col("__borrowed"))
-    return rows.select(*[c for c in others if c != "__part"], "__value.*", *[F.col("__next")[c].alias(f"next_{c}") for c in columns])
+    following = [F.col("__next")[c].alias(f"next_{c}") for c in [*columns, *added]]
+    return rows.select(*[c for c in others if c != "__part"], "__value.*", *following)
