@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.text import clean_cell
-from erario.operators.joins import join_small
 from erario.sources.expense_exports import AMOUNT_FIELDS, ExpenseExports
 
 # 'total' as a whole word: not preceded or followed by a letter, digit or '_'.
@@ -20,8 +19,7 @@ def drop_total_rows(exports: ExpenseExports) -> DataFrame:
     holds 'total' as a whole word (so 'Total Engenharia' is flagged);
     by_whole_cell: some trimmed cell equals 'total'. Any case.
     """
-    body = exports.full.filter(~F.col("is_header") & ~F.col("is_blank"))
-    body = join_small(body, exports.valid_files(), "file_path", "left_semi")
+    body = exports.parsed(exports.valid_files()).filter(~F.col("is_header") & ~F.col("is_blank"))
     flags = body.select(
         "file_path",
         "line_no",

@@ -107,7 +107,7 @@ def normalize_money_columns(exports: ExpenseExports, share: float = MONEY_SHARE)
     valid = exports.status.filter("valid").select("file_path")
     lay = exports.layouts.select("file_path", "header", "sep", F.size("header_cells").alias("n_cols"))
     lay = lay.join(valid, "file_path", "left_semi")
-    body = exports.full.filter(~F.col("is_header") & ~F.col("is_blank")).select("file_path", "raw")
+    body = exports.parsed(valid).filter(~F.col("is_header") & ~F.col("is_blank")).select("file_path", "raw")
     body = join_small(body, lay.select("file_path", "n_cols"), "file_path")
     hits = F.transform(
         F.sequence(F.lit(1), F.col("n_cols")),

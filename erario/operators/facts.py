@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.amounts import MONEY_SUM, msum, nz
-from erario.operators.joins import join_small
 from erario.sources.expense_exports import STAGES, file_year_in_name
 
 EXPENSE_KEYS = ("ibge_code", "exercicio", "entidade", "orgao", "unidade", "funcao")
@@ -30,15 +29,13 @@ def stage_amount(tipo: F.Column) -> F.Column:
     return F.when(tipo == "empenhadas", nz(F.col("liquido"))).otherwise(nz(F.col("bruto")) + nz(F.col("restos")))
 
 
-def expense_fact(rows: DataFrame, latest: DataFrame, years: list[int] | None = None) -> DataFrame:
+def expense_fact(rows: DataFrame, years: list[int] | None = None) -> DataFrame:
     """Committed, settled and paid per (municipality, year, entity, agency, unit, function).
 
-    Only rows of each period's latest file count. NULL keys form their own
+    ``rows`` are those of each period's latest file. NULL keys form their own
     group; NULL amounts count as 0; a stage absent from a group gives 0.
     """
-    r = join_small(rows, latest.select("file_path"), "file_path", "left_semi")
-    if years is not None:
-        r = r.filter(F.col("ano").isin(list(years)))
+    r = rows if years is None else rows.filter(F.col("ano").isin(list(years)))
     amt = stage_amount(F.col("tipo"))
     agg = r.withColumnRenamed("ano", "exercicio").groupBy(*EXPENSE_KEYS).agg(
         *[

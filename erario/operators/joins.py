@@ -6,8 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a per-file or per-key side that is broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
+# Largest size of a per-file or per-key side that is broadcast to every task.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -30,18 +30,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Join ``big`` to a side that is usually small, such as one row per file.
 
-    The small side is persisted and counted first. Only when it has at most
-    ``max_rows`` rows is it broadcast, so the big side is never shuffled for
-    it; beyond that the join is a plain shuffle join, which adaptive execution
-    splits when one key (a very large file) is skewed.
+    The small side is measured first, so it should be stored or cheap to make. Only when it takes at most ``max_bytes``
+    is it broadcast, so the big side is never shuffled for it; beyond that the join is a plain shuffle join, which
+    adaptive execution splits when one key (a very large file) is skewed.
     """
-    small = materialize(small)
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    row = F.octet_length(F.to_json(F.struct("*"))) + 16 * len(small.columns)
+    size = small.agg(F.sum(row)).first()[0] or 0
+    return big.join(F.broadcast(small) if size <= max_bytes else small, on, how)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -64,9 +64,12 @@ def first_seen(hashed: DataFrame) -> DataFrame:
     return hashed.join(first, ["id_linha_hash", "file_path"], "left_semi")
 
 
-def staging_rows(rows: DataFrame) -> DataFrame:
-    """Audited expense staging: first-seen rows with hash and load time."""
-    kept = first_seen(fingerprint_rows(rows))
+def staging_rows(hashed: DataFrame) -> DataFrame:
+    """Audited expense staging: first-seen rows with hash and load time.
+
+    ``hashed`` is read twice, for the first file of each hash and for the rows themselves, so it should be stored.
+    """
+    kept = first_seen(hashed)
     return kept.withColumn("dt_extracao", F.current_timestamp()).select(*STAGING_COLUMNS)
 
 

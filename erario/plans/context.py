@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.operators import facts, revenue, staging
 from erario.operators.joins import materialize
+from erario.session import run_dir
 from erario.sources.expense_exports import ExpenseExports
 from erario.sources.tables import read_table
 
@@ -49,7 +50,9 @@ class Landing:
 
     @cached_property
     def expense_staging(self) -> DataFrame:
-        return staging.staging_rows(self.expense_rows)
+        path = run_dir(self.spark, "expense-rows")  # parsed once, then read twice
+        staging.fingerprint_rows(self.expense_rows).write.parquet(path)
+        return staging.staging_rows(self.spark.read.parquet(path))
 
     @cached_property
     def latest_files(self) -> DataFrame:
@@ -57,7 +60,7 @@ class Landing:
 
     @cached_property
     def expense_fact(self) -> DataFrame:
-        return facts.expense_fact(self.expense_rows, self.latest_files, self.years)
+        return facts.expense_fact(self.exports.rows(self.latest_files), self.years)
 
     @cached_property
     def revenue_staging(self) -> DataFrame:

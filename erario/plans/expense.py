@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from erario.functions.years import fetch_date
 from erario.operators import cleaning, columns, facts, staging
 from erario.plans.context import Landing
-from erario.sources.expense_exports import ExpenseExports
 
 
 def read_expense_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -85,11 +84,8 @@ def split_by_fetch_date(rows: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> tuple
 
 def new_rows_only(spark: SparkSession, root: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Rows of files fetched on or after ``cutoff`` whose fingerprint the earlier staging lacks."""
-    rows = Landing(spark, root).expense_rows
-    old, new = split_by_fetch_date(rows, cutoff)
-    stg = staging.staging_rows(old)
-    batch = staging.fingerprint_rows(new)
-    return staging.new_rows_only(batch, stg).select("file_path", "line_no", "id_linha_hash")
+    old, new = split_by_fetch_date(staging.fingerprint_rows(Landing(spark, root).expense_rows), cutoff)
+    return staging.new_rows_only(new, old).select("file_path", "line_no", "id_linha_hash")
 
 
 def backfill_expense_fact(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame:
@@ -108,7 +104,3 @@ def route_files(spark: SparkSession, root: str) -> DataFrame:
 
     return route(Landing(spark, root).table("export_lines"))
 
-
-def exports_of(spark: SparkSession, root: str) -> ExpenseExports:
-    """The parsed expense exports of a landing root."""
-    return Landing(spark, root).exports

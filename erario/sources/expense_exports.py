@@ -9,18 +9,18 @@ The plan is:
 
 1. ``file_layouts``: one row per file from line 1 -- separator, folded header
    names and the position of every logical field.
-2. ``parse_lines``: every line joined to its file's layout (a broadcast when
-   the layout table is provably small), split into cells and typed.
-3. ``file_status``: one aggregate per file (lines, data rows) that decides
-   validity and the quarantine reason.
-4. ``expense_rows``: the data rows of valid files.
+2. ``file_status``: validity and quarantine reason per file, from the year and
+   entity cells of few lines.
+3. ``parse_lines``: the lines of the chosen files joined to their layouts (a
+   broadcast when the layouts are provably small), split into cells and typed.
 
 All of it is built from JVM expressions; nothing runs in Python per row.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +72,9 @@ STAGE_AMOUNT_COLUMNS = {
 # Optional dimensions, bound to the first present of x, nome_x, x_nome, descricao_x.
 DIMENSIONS = ("orgao", "unidade", "funcao")
 
+# Lines of a file that are looked at first for a data line.
+FIRST_LINES = 20
+
 # Entity cells that mark a total row (compared lower-cased).
 TOTAL_ENTITY_CELLS = ("total", "total geral")
 
@@ -168,71 +171,82 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 LAYOUT_POSITIONS = ("pos_ano", "pos_entidade", *[f"pos_{d}" for d in DIMENSIONS], *[f"pos_{f}" for f in AMOUNT_FIELDS])
 
 
-def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Every line of an expense file with its cells and typed fields.
-
-    Adds: sep, raw (the cells as split), is_header, is_blank, is_total,
-    year_cell, ano_celula, ano_nome, ano, entidade, the three dimensions,
-    texto_<field> and the parsed value of every amount field (NULL when the
-    file has no such column), plus pos_<field> of the amounts. Line 1 is kept
-    with ``is_header``; HTML pages parse as garbage and are filtered by status.
+def bound_cells(lines: DataFrame, layouts: DataFrame, cells: dict[str, str]) -> DataFrame:
+    """Lines of the files in ``layouts`` with the cells of the named logical fields, each cleaned, and what kind of line each is.
 
-    Each projection keeps only what later steps read, so every stage stays
-    under the whole-stage code generation field limit.
+    Adds the layout, ``raw`` (the cells as split) and is_header, is_blank and is_total. ``cells`` maps fields to the
+    columns that take them; it must hold the year as year_cell and the entity as entidade, which tell total rows.
     """
     layout = layouts.select("file_path", "ibge_code", "tipo", "sep", *LAYOUT_POSITIONS)
-    j = join_small(spread(lines.select("file_path", "line_no", "line")), layout, "file_path")
+    j = join_small(lines.select("file_path", "line_no", "line"), layout, "file_path")
     j = j.withColumn("raw", raw_cells(F.col("line"), F.col("sep")))
-    amount_pos = [f"pos_{f}" for f in AMOUNT_FIELDS]
-    keep = ["file_path", "line_no", "line", "ibge_code", "tipo", "sep", "raw", *amount_pos]
+    keep = ["file_path", "line_no", "line", "ibge_code", "tipo", "sep", "raw", *[f"pos_{f}" for f in AMOUNT_FIELDS]]
     # Only the bound cells are cleaned, each once, as plain (code-generated) expressions.
-    named = {"ano": "year_cell", "entidade": "entidade", "orgao": "orgao", "unidade": "unidade", "funcao": "funcao"}
-    named.update({f: f"texto_{f}" for f in AMOUNT_FIELDS})
-    j = j.select(*keep, *[clean_cell(F.try_element_at(F.col("raw"), F.col(f"pos_{k}"))).alias(v) for k, v in named.items()])
-    year_cell = F.col("year_cell")
-    is_total = F.coalesce(F.lower(year_cell).contains("total"), F.lit(False)) | F.coalesce(
+    j = j.select(*keep, *[clean_cell(F.try_element_at(F.col("raw"), F.col(f"pos_{k}"))).alias(v) for k, v in cells.items()])
+    is_total = F.coalesce(F.lower(F.col("year_cell")).contains("total"), F.lit(False)) | F.coalesce(
         F.lower(F.col("entidade")).isin(*TOTAL_ENTITY_CELLS), F.lit(False)
     )
-    j = j.withColumns(
-        {
-            "is_header": F.col("line_no") == 1,
-            "is_blank": is_blank_line(F.col("line"), F.col("sep")),
-            "is_total": is_total,
-            "ano_celula": year_in_text(year_cell),
-            "ano_nome": year_from_name(F.col("file_path")),
-        }
-    ).withColumn("ano", F.coalesce(F.col("ano_celula"), F.col("ano_nome")))
+    return j.withColumns({"is_header": F.col("line_no") == 1, "is_blank": is_blank_line(F.col("line"), F.col("sep")), "is_total": is_total})
+
+
+def is_data() -> Column:
+    """A line that is neither the header nor a blank or total line."""
+    return ~F.col("is_header") & ~F.col("is_blank") & ~F.col("is_total")
+
+
+def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Every line of the files in ``layouts`` with its cells and typed fields.
+
+    Adds to ``bound_cells``: ano_celula, ano_nome, ano, the three dimensions, texto_<field> and the parsed value of
+    every amount field (NULL when the file has no such column). Line 1 is kept with ``is_header``.
+
+    Each projection keeps only what later steps read, so every stage stays
+    under the whole-stage code generation field limit.
+    """
+    named = {"ano": "year_cell", "entidade": "entidade", "orgao": "orgao", "unidade": "unidade", "funcao": "funcao"}
+    j = bound_cells(spread(lines), layouts, named | {f: f"texto_{f}" for f in AMOUNT_FIELDS})
+    j = j.withColumns({"ano_celula": year_in_text(F.col("year_cell")), "ano_nome": year_from_name(F.col("file_path"))})
+    j = j.withColumn("ano", F.coalesce(F.col("ano_celula"), F.col("ano_nome")))
     j = with_brl_amounts(j, {f"__v_{f}": F.col(f"texto_{f}") for f in AMOUNT_FIELDS})
     return j.withColumns(
         {f: F.when(F.col(f"pos_{f}").isNotNull(), F.col(f"__v_{f}")).cast(MONEY) for f in AMOUNT_FIELDS}
     ).drop(*[f"__v_{f}" for f in AMOUNT_FIELDS])
 
 
-def file_status(layouts: DataFrame, parsed: DataFrame) -> DataFrame:
-    """One row per expense file with its line counts, validity and quarantine reason.
+def file_status(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """One row per expense file with its validity and, unless it is valid, its line count and quarantine reason.
 
     reason: 'html' when line 1 starts with '<'; 'unbound_header' when the
     header lacks the year, entity or a stage amount; 'no_data' when no line
     other than blank and total rows remains; NULL for a valid file.
+
+    One data line proves a file valid, and nearly every file has one among its first lines. So those are looked at
+    first, by year and entity alone, and only files that they don't prove valid are read whole.
     """
-    stats = parsed.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(~F.col("is_header") & ~F.col("is_blank") & ~F.col("is_total")).alias("n_data"),
-    )
-    s = layouts.select("file_path", "ibge_code", "tipo", "header", "is_html", "binds").join(stats, "file_path", "left")
+
+    def data_lines_in(some: DataFrame, files: DataFrame) -> DataFrame:
+        cells = bound_cells(some, files, {"ano": "year_cell", "entidade": "entidade"})
+        return cells.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(is_data()).alias("n_data"))
+
+    early = data_lines_in(lines.filter(F.col("line_no") <= FIRST_LINES), layouts.filter(F.col("binds") & ~F.col("is_html")))
+    proven = materialize(early.filter("n_data > 0").select("file_path", F.lit(True).alias("proven")))
+    rest = data_lines_in(lines, layouts.join(proven, "file_path", "left_anti"))
+    s = layouts.select("file_path", "ibge_code", "tipo", "header", "is_html", "binds")
+    s = s.join(proven, "file_path", "left").join(rest, "file_path", "left")
     reason = (
-        F.when(F.col("is_html"), F.lit("html"))
+        F.when(F.col("proven"), F.lit(None).cast("string"))
+        .when(F.col("is_html"), F.lit("html"))
         .when(~F.col("binds"), F.lit("unbound_header"))
         .when(F.coalesce(F.col("n_data"), F.lit(0)) == 0, F.lit("no_data"))
     )
-    return s.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    return s.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("proven", "n_data")
 
 
 class ExpenseExports:
-    """Layouts, parsed lines, file status and typed rows of one ``export_lines`` table.
+    """Layouts, file status and parsed lines of one ``export_lines`` table.
 
-    The per-file tables are persisted once and shared by every step that
-    needs them, so the large line table is scanned only for the parse itself.
+    The two per-file tables are stored once. Lines are parsed by the query that reads them, so it parses only the
+    files and fields it needs, and nothing the size of the line table is cached.
     """
 
     def __init__(self, lines: DataFrame, tagged: bool = False):
@@ -240,32 +254,25 @@ class ExpenseExports:
         cols = ["file_path", "line_no", "line"]
         self.lines = lines.select(*cols, "ibge_code", "tipo") if tagged else expense_file_paths(lines.select(*cols))
         self.layouts = materialize(file_layouts(self.lines))
-        # Validity needs one pass over every line and the rows a second one;
-        # persisting the parse (spilling to disk when large) saves re-parsing.
-        # Every line parsed, with its raw text and split cells (recomputed when read).
-        self.full = parse_lines(self.lines, self.layouts)
-        # The typed fields only, persisted: file validity and the rows both read
-        # them, and the narrow rows are cheap to cache (spilling when large).
-        self.parsed = self.full.drop("line", "raw").persist(StorageLevel.MEMORY_AND_DISK)
-        self._status = None
-
-    @property
+
+    @cached_property
     def status(self) -> DataFrame:
-        if self._status is None:
-            self._status = materialize(file_status(self.layouts, self.parsed))
-        return self._status
+        return materialize(file_status(self.lines, self.layouts))
 
     def valid_files(self) -> DataFrame:
         return self.status.filter("valid").select("file_path")
 
-    def data_lines(self) -> DataFrame:
-        """Parsed data lines (not header, blank or total) of valid files."""
-        body = self.parsed.filter(~F.col("is_header") & ~F.col("is_blank") & ~F.col("is_total"))
-        return join_small(body, self.valid_files(), "file_path", "left_semi")
+    def parsed(self, files: DataFrame | None = None) -> DataFrame:
+        """Parsed lines of these files (``file_path``), of all files by default."""
+        return parse_lines(self.lines, self.layouts if files is None else self.layouts.join(files.select("file_path"), "file_path", "left_semi"))
+
+    def data_lines(self, files: DataFrame | None = None) -> DataFrame:
+        """Parsed data lines of valid files, or of those ``files`` only, which must be valid."""
+        return self.parsed(self.valid_files() if files is None else files).filter(is_data())
 
-    def rows(self) -> DataFrame:
-        """Typed expense rows: one per data line of a valid file that has a year."""
-        return self.data_lines().filter(F.col("ano").isNotNull()).select(*ROW_COLUMNS)
+    def rows(self, files: DataFrame | None = None) -> DataFrame:
+        """Typed expense rows: one per data line of a valid file that has a year. ``files`` as in ``data_lines``."""
+        return self.data_lines(files).filter(F.col("ano").isNotNull()).select(*ROW_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """Files that cannot be loaded, with the reason, header and line count."""
