@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.text import clean_cell
@@ -60,9 +60,9 @@ def amount_cells(exports: ExpenseExports) -> DataFrame:
     return out.select("file_path", "line_no", "c.campo", "c.texto", "c.valor")
 
 
-def unparsed_count(cells: DataFrame) -> int:
-    """Number of amount cells that did not parse (an action; use for the load report)."""
-    return cells.filter(F.col("valor").isNull()).count()
+def parse_counts() -> list[Column]:
+    """How many amount cells there are, and how many hold text that is no number."""
+    return [F.count(F.lit(1)).alias("cells"), F.count_if(F.col("valor").isNull() & F.col("texto").isNotNull()).alias("unparsed")]
 
 
 def conform_staging(rows: DataFrame) -> DataFrame:

@@ -25,6 +25,11 @@ def pad_code(code):
     return F.when(F.length(c) < 2, F.lpad(c, 2, "0")).otherwise(c)
 
 
+def year_of_file():
+    """The year in a stored revenue file's name, NULL for other names."""
+    return first_int(file_name(F.col("file_path")), REVENUE_FILE)
+
+
 def revenue_staging(rows: DataFrame, years: list[int] | None = None) -> DataFrame:
     """Typed revenue staging from stored revenue rows (all text).
 
@@ -32,8 +37,10 @@ def revenue_staging(rows: DataFrame, years: list[int] | None = None) -> DataFram
     plain dot-decimal numbers rounded to cents (anything else NULL); the year
     is the ano cell, else the file name's. Repeats and TOTAL rows are kept.
     """
-    name_year = first_int(file_name(F.col("file_path")), REVENUE_FILE)
-    r = rows.withColumn("ano_arquivo", name_year).filter(F.col("ano_arquivo").isNotNull())
+    missing = missing_revenue_columns(rows.columns)
+    if missing:
+        raise ValueError(f"revenue files without the columns {', '.join(missing)} can't be loaded")
+    r = rows.withColumn("ano_arquivo", year_of_file()).filter(F.col("ano_arquivo").isNotNull())
     if years is not None:
         r = r.filter(F.col("ano_arquivo").isin(list(years)))
     ano_cell = F.btrim(F.col("ano")).try_cast("int")

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.years import fetch_date
 from erario.operators import cleaning, columns, facts, staging
 from erario.plans.context import Landing
+from erario.session import run_dir
+from erario.sinks.tables import store_by_year, write_staging
 
 
 def read_expense_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -51,9 +53,13 @@ def derive_year(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.derive_year(Landing(spark, root).exports)
 
 
-def parse_amounts(spark: SparkSession, root: str) -> DataFrame:
-    """Every bound amount cell with its text and exact decimal value."""
-    return cleaning.amount_cells(Landing(spark, root).exports)
+def parse_amounts(spark: SparkSession, root: str, counts: Observation | None = None) -> DataFrame:
+    """Every bound amount cell with its text and exact decimal value.
+
+    Whatever runs the result also counts the cells and those that hold no number: ``counts.get`` then has ``cells`` and ``unparsed``.
+    """
+    cells = cleaning.amount_cells(Landing(spark, root).exports)
+    return cells.observe(counts or Observation("amounts"), *cleaning.parse_counts())
 
 
 def conform_staging(spark: SparkSession, root: str) -> DataFrame:
@@ -66,9 +72,13 @@ def fingerprint_rows(spark: SparkSession, root: str) -> DataFrame:
     return staging.fingerprint_rows(Landing(spark, root).expense_rows).select("file_path", "line_no", "id_linha_hash")
 
 
-def load_expense_staging(spark: SparkSession, root: str) -> DataFrame:
-    """Audited expense staging as one clean load over all files would leave it."""
-    return Landing(spark, root).expense_staging
+def load_expense_staging(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load all files into the staging tables under ``out`` and return them as they are stored.
+
+    Loading again, or after a stop, leaves them as one clean load would. Bad files and the rows added per file are written too.
+    """
+    L = Landing(spark, root)
+    return write_staging(L.expense_staging, L.exports.quarantine(), out or run_dir(spark, "expense-staging"))
 
 
 DEFAULT_CUTOFF = date(2026, 1, 1)
@@ -88,9 +98,12 @@ def new_rows_only(spark: SparkSession, root: str, cutoff: date = DEFAULT_CUTOFF)
     return staging.new_rows_only(new, old).select("file_path", "line_no", "id_linha_hash")
 
 
-def backfill_expense_fact(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame:
-    """Expense fact (committed, settled, paid) from each period's latest valid file."""
-    return Landing(spark, root, years).expense_fact
+def backfill_expense_fact(spark: SparkSession, root: str, years: list[int] | None = None, out: str | None = None) -> DataFrame:
+    """Expense fact (committed, settled, paid) from each period's latest valid file.
+
+    The table at ``out`` is replaced for the chosen years; returned are these years' rows as they are stored.
+    """
+    return store_by_year(Landing(spark, root, years).expense_fact, out or run_dir(spark, "expense-fact"), years)
 
 
 def expense_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -77,6 +77,9 @@ def read_kpi_series(spark: SparkSession, bundle_root: str, kpi: str = "execution
     columns of the same name in the files; a missing folder contributes nothing.
     """
     path = f"{bundle_root.rstrip('/')}/{kpi}"
-    df = spark.read.schema(schema).options(header="true", escape='"').option("basePath", path).csv(path)
+    if kpi_bundle.read_partitions(spark, path) is None:
+        df = spark.createDataFrame([], schema)
+    else:
+        df = spark.read.schema(schema).options(header="true", escape='"').option("basePath", path).csv(path)
     names = [f.split()[0] for f in schema.split(", ")]
     return df.select("ibge_code", "ano", *[n for n in names if n not in ("ibge_code", "ano")])

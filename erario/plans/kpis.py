@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.operators import kpis
 from erario.plans.context import Landing
+from erario.session import run_dir
+from erario.sinks.kpi_bundle import write_coverage
 
 
 def available_years(spark: SparkSession, root: str) -> DataFrame:
@@ -52,10 +54,13 @@ def validation_totals(spark: SparkSession, root: str) -> DataFrame:
     return kpis.validation_totals(L.available_years, L.expense_totals, L.revenue_totals)
 
 
-def coverage_report(spark: SparkSession, root: str) -> DataFrame:
-    """Both facts' totals as named checks per municipality and available year."""
+def coverage_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Both facts' totals as named checks per municipality and available year, each written as a JSON document."""
     L = Landing(spark, root)
-    return kpis.coverage_report(L.available_years, L.expense_totals, L.revenue_totals)
+    L.materialize_facts()
+    report = kpis.coverage_report(L.available_years, L.expense_totals, L.revenue_totals)
+    write_coverage(kpis.coverage_json(report), out or run_dir(spark, "coverage"))
+    return report
 
 
 def headline_metrics(spark: SparkSession, root: str, escala: str = "milhões") -> DataFrame:

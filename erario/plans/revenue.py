@@ -3,21 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from erario.operators import revenue
 from erario.plans.context import Landing
+from erario.session import run_dir
+from erario.sinks.tables import store_by_year
 
 
-def load_revenue_staging(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame:
-    """Typed revenue staging of the stored revenue files; the revenue views are published too."""
+def load_revenue_staging(spark: SparkSession, root: str, years: list[int] | None = None, out: str | None = None) -> DataFrame:
+    """Typed revenue staging of the stored revenue files; the revenue views are published too.
+
+    The staging table at ``out`` is replaced for the loaded files' years and returned as it is stored.
+    """
     stg = revenue.revenue_staging(Landing(spark, root).table("revenue_rows"), years)
+    path = out or run_dir(spark, "revenue-staging")
+    stg.withColumn("ano_arquivo", revenue.year_of_file()).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static" if years is None else "dynamic"
+    ).partitionBy("ano_arquivo").parquet(path)
+    stored = spark.read.schema(StructType([*stg.schema.fields, StructField("ano_arquivo", IntegerType())])).parquet(path)
+    stg = (stored if years is None else stored.filter(F.col("ano_arquivo").isin(list(years)))).drop("ano_arquivo")
     revenue.register_revenue_views(spark, stg)
     return stg
 
 
-def backfill_revenue_fact(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame:
-    """Revenue fact: forecast and collected per municipality, year, code, label and sub-item."""
-    return Landing(spark, root, years).revenue_fact
+def backfill_revenue_fact(spark: SparkSession, root: str, years: list[int] | None = None, out: str | None = None) -> DataFrame:
+    """Revenue fact: forecast and collected per municipality, year, code, label and sub-item.
+
+    The table at ``out`` is replaced for the chosen years; returned are these years' rows as they are stored.
+    """
+    return store_by_year(Landing(spark, root, years).revenue_fact, out or run_dir(spark, "revenue-fact"), years)
 
 
 def revenue_by_type(spark: SparkSession, root: str) -> DataFrame:

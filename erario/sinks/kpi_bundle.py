@@ -185,13 +185,7 @@ def write_bundle(
         .partitionBy("kpi", "ibge_code", "ano")
         .text(f"{root}/_previews")
     )
-    (
-        coverage_docs.repartition("ibge_code", "ano")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .partitionBy("ibge_code", "ano")
-        .text(f"{root}/_coverage")
-    )
+    write_coverage(coverage_docs, f"{root}/_coverage", mode)
     return dataset_rows(pv, years, list(kpis))
 
 
@@ -234,6 +228,19 @@ def write_ptbr_files(lines: DataFrame, root: str) -> None:
     )
 
 
+def write_report_csvs(rows: DataFrame, root: str) -> None:
+    """One CSV file for each report document, under its municipality and file name."""
+    named = rows.withColumn("documento", F.regexp_extract("path", r"([^/]+?)(\.\w+)?$", 1))
+    named = named.repartition("ibge_code", "documento").sortWithinPartitions("ibge_code", "documento", "codigo", F.col("subitem").asc_nulls_first())
+    named.drop("path").write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("ibge_code", "documento").csv(root)
+
+
+def write_coverage(docs: DataFrame, root: str, mode: str = "static") -> None:
+    """One coverage JSON for each municipality and year."""
+    docs = docs.repartition("ibge_code", "ano")
+    docs.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("ibge_code", "ano").text(root)
+
+
 def entity_manifest(by_entity: DataFrame) -> DataFrame:
     """Preview of each entity dataset: row count, column names and the first five rows."""
     w = Window.partitionBy("ibge_code", "ano").orderBy(F.col("pago").desc(), F.col("entidade").asc_nulls_last())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from erario.plans import expense, revenue
+from erario.plans.context import Landing
 
 
 def _plan(df) -> str:
@@ -15,12 +16,12 @@ def test_expense_scan_reads_only_its_columns(spark, sf001):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_revenue_year_filter_is_pushed(spark, sf001):
-    plan = _plan(revenue.load_revenue_staging(spark, sf001, years=[2020]))
-    assert "FileScan parquet" in plan
+def test_stored_years_are_pruned(spark, sf0001):
+    plan = _plan(revenue.load_revenue_staging(spark, sf0001, years=[2020]))
+    assert "ano_arquivo" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "PythonUDF" not in plan
 
 
-def test_fact_uses_partial_aggregation(spark, sf001):
-    plan = _plan(expense.backfill_expense_fact(spark, sf001))
+def test_fact_uses_partial_aggregation(spark, sf0001):
+    plan = _plan(Landing(spark, sf0001).expense_fact)
     assert "partial_sum" in plan
