@@ -61,6 +61,12 @@ def fold(c: Column) -> Column:
     return remove_accents(F.lower(strip_edges(c)))
 
 
+def repair_encoding(c: Column) -> Column:
+    """Text that was UTF-8 but had been read as Latin-1, read as UTF-8; other text as it is."""
+    as_bytes = F.encode(F.when(c.rlike(r"^[\x00-\xFF]*$"), c), "ISO-8859-1")
+    return F.coalesce(F.try_validate_utf8(as_bytes), c)
+
+
 def label_key(c: Column) -> Column:
     """``fold`` with each run of non letters/digits turned into one '_', edges trimmed."""
     k = F.regexp_replace(fold(c), r"[^\p{L}\p{N}]+", "_")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.operators import kpis
+from erario.operators import kpis, peers
 from erario.plans.context import Landing
 from erario.session import run_dir
 from erario.sinks.kpi_bundle import write_coverage
@@ -108,3 +108,9 @@ def execution_rates(spark: SparkSession, root: str) -> DataFrame:
     """Settlement (settled / committed) and payment (paid / settled) rates per municipality and year."""
     L = Landing(spark, root)
     return kpis.execution_rates(L.available_years, L.expense_totals)
+
+
+def function_spending_peers(spark: SparkSession, root: str) -> DataFrame:
+    """What each municipality pays per inhabitant for each national function, against the median of all."""
+    L = Landing(spark, root)
+    return peers.function_spending_peers(L.expense_fact, L.table("municipalities"), L.table("budget_functions"))
