@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from erario.llm import language_model, page_text, warc
+from erario.llm import language_model, page_text, repeats, warc
 from erario.llm.decontamination import find_items, remove_spans
 from erario.llm.fingerprints import simhash
 from erario.llm.mixing import count_words, mix_sources
@@ -99,6 +99,17 @@ def test_repeats_go_as_in_a_direct_search(docs):
     assert sorted(got) == sorted(want)
 
 
+def test_frequent_repeats_give_the_same_and_stay_small(spark, docs, monkeypatch):
+    kept = lambda first: sorted((str(r.doc_id), bytes(r.kept), r.n_spans) for r in remove_repeats(docs, 40, keep_first=first).collect())
+    monkeypatch.setattr(repeats, "FREQUENT", 1 << 40, raising=False)
+    want = kept(False), kept(True)
+    monkeypatch.setattr(repeats, "FREQUENT", 2, raising=False)
+    assert (kept(False), kept(True)) == want
+    # Made up for the test: gathering the surroundings of every place would take several GB.
+    run = spark.createDataFrame([(1, "a b " + "x" * 3_000_000 + " c d")], "doc_id long, text string")
+    assert [bytes(r.kept) for r in remove_repeats(run, 200).collect()] == [b"a b  c d"]
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é</p>" * 50
     rows = [(3, "u3", long), (1, "u1", long), (2, None, ""), (4, "a\nb", None), (5, "u5", "short"), (6, "u6", "short"), (None, "u", "x" * 200000)]
