@@ -3,12 +3,13 @@
 Counts are kept on a log scale: an n-gram of level q is stored q times, as (n-gram, 1) to (n-gram, q), and its level is
 read back by asking for one after the other until the filter says no. The filter is built in segments, by the hash of
 the n-gram, on as many tasks as the corpus needs, and sent to the workers in groups of a bounded size. Usually one group
-holds all; a larger model takes more passes over the texts, each of which fills in the levels that its group knows.
+holds all. Of a larger model a worker loads one group after the other for each lot of texts and fills in the levels that
+the group knows, so it never holds more than one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,8 @@ BITS_PER_ENTRY, PROBES = 8, 5
 #: Ratio between the counts of neighbouring levels.
 LEVEL_BASE = 1.5
 TOKENS_AT_ONCE = 1 << 20
+#: So many times that are looked up for each loading of a model that comes in several parts.
+LOTS_AT_ONCE = 2
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _END = np.uint64(xxhash.xxh64_intdigest(b" "))  # no word has a blank
@@ -45,7 +48,7 @@ def bigrams(hashes: np.ndarray) -> np.ndarray:
     return _mix(before * np.uint64(0x9E3779B97F4A7C15) + hashes)
 
 
-def _together(texts: pd.Series) -> Iterator[list[np.ndarray]]:
+def _together(texts: Iterable[str | None]) -> Iterator[list[np.ndarray]]:
     held, n = [], 0
     for t in texts:
         held.append(text_hashes(t))
@@ -203,45 +206,53 @@ def score_texts(docs: DataFrame, parts: list, total: int, distinct: int, prior:
 
     Null texts count as empty ones: they have one token, the end. Without any training texts no word is known.
     """
-    state = F.lit(None).cast("struct<words:binary,pairs:binary,n_tokens:long,n_known:long,base:double,score:double>")
-
-    def a_pass(shared, last: bool):
-        @F.pandas_udf("words binary, pairs binary, n_tokens long, n_known long, base double, score double")
-        def fill(texts: pd.Series, words: pd.Series, pairs: pd.Series, known: pd.Series, base: pd.Series) -> pd.DataFrame:
-            out, at = [], 0
-            for held in _together(texts):
-                hashes, sizes = np.concatenate(held), [len(h) for h in held]
-                starts = np.cumsum([0, *sizes[:-1]])
-                rows = slice(at, at + len(held))
-                at += len(held)
-                distinct_words, back = np.unique(hashes, return_inverse=True)
-                exact = shared.value.exact(distinct_words) if shared else np.zeros(len(distinct_words), np.int64)
-                filled = []
-                for keys, inverse, before in ((distinct_words, back, words), (*np.unique(bigrams(hashes), return_inverse=True), pairs)):
-                    level = (shared.value.levels(keys) if shared else np.zeros(len(keys), np.uint8))[inverse]
-                    if before.iloc[at - 1] is not None:
-                        level = np.maximum(level, np.frombuffer(b"".join(before.iloc[rows]), np.uint8))
-                    filled.append(level)
-                frame = pd.DataFrame({"n_tokens": sizes})
-                frame["n_known"] = np.add.reduceat((exact > 0)[back].astype(np.int64), starts) + known.iloc[rows].fillna(0).astype("int64").to_numpy()
-                frame["base"] = np.add.reduceat(np.log10(exact + 1)[back], starts) + base.iloc[rows].fillna(0).to_numpy()
-                if last:
-                    frame["score"] = np.add.reduceat(log_probabilities(*filled, total, distinct, prior), starts)
-                    frame["base"] -= np.array(sizes) * np.log10(total + distinct + 1)
-                    frame["words"] = frame["pairs"] = None
-                else:
-                    frame["score"] = None
-                    for name, level in zip(("words", "pairs"), filled):
-                        frame[name] = [level[i : i + n].tobytes() for i, n in zip(starts, sizes)]
-                out.append(frame[["words", "pairs", "n_tokens", "n_known", "base", "score"]])
-            return pd.concat(out, ignore_index=True)
-
-        return fill
-
-    docs = docs.drop("n_tokens", "n_known", "base_score", "score").withColumn("__s", state)
-    for i, shared in enumerate(parts or [None], 1):
-        fill = a_pass(shared, i == max(1, len(parts)))
-        docs = docs.withColumn("__s", fill(F.col(text), *[F.col(f"__s.{c}") for c in ("words", "pairs", "n_known", "base")]))
-    return docs.select(
-        *[c for c in docs.columns if c != "__s"], "__s.n_tokens", "__s.n_known", F.col("__s.base").alias("base_score"), "__s.score"
+
+    def loaded() -> Iterator[ModelPart]:
+        """One part after the other; of several, each leaves memory before the next comes."""
+        for shared in parts:
+            yield shared.value
+            if len(parts) > 1:
+                shared.__dict__.pop("_value", None)  # read again from the worker's disk when next needed
+
+    def distinct_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, back = np.unique(hashes, return_inverse=True)
+        return keys, back.astype(np.int32)
+
+    def prepared(texts: list[np.ndarray]) -> tuple:
+        """Distinct words and pairs of a lot and where they stand, their levels and counts so far, and the texts' sizes."""
+        hashes = np.concatenate(texts)
+        words, pairs = distinct_of(hashes), distinct_of(bigrams(hashes))
+        return words, pairs, [np.zeros(len(keys), np.uint8) for keys, _ in (words, pairs)], np.zeros(len(words[0]), np.int64), [len(t) for t in texts]
+
+    def score(lots: list[tuple]) -> Iterator[pd.DataFrame]:
+        for part in loaded():
+            for words, pairs, levels, exact, _ in lots:
+                exact += part.exact(words[0])
+                for level, (keys, _) in zip(levels, (words, pairs)):
+                    np.maximum(level, part.levels(keys), out=level)
+            del part
+        for words, pairs, levels, exact, sizes in lots:
+            starts = np.cumsum([0, *sizes[:-1]])
+            frame = pd.DataFrame({"n_tokens": sizes})
+            frame["n_known"] = np.add.reduceat((exact > 0)[words[1]].astype(np.int64), starts)
+            frame["base"] = np.add.reduceat(np.log10(exact + 1)[words[1]], starts) - np.array(sizes) * np.log10(total + distinct + 1)
+            filled = [level[back] for level, (_, back) in zip(levels, (words, pairs))]
+            frame["score"] = np.add.reduceat(log_probabilities(*filled, total, distinct, prior), starts)
+            yield frame
+
+    @F.pandas_udf("n_tokens long, n_known long, base double, score double")
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        held, most = [], LOTS_AT_ONCE if len(parts) > 1 else 1
+        for lot in _together(t for batch in batches for t in batch):
+            held.append(prepared(lot))
+            del lot
+            if len(held) == most:
+                yield from score(held)
+                held = []
+        if held:
+            yield from score(held)
+
+    docs = docs.drop("n_tokens", "n_known", "base_score", "score")
+    return docs.withColumn("__s", scored(F.col(text))).select(
+        *docs.columns, "__s.n_tokens", "__s.n_known", F.col("__s.base").alias("base_score"), "__s.score"
     )

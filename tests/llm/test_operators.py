@@ -146,6 +146,13 @@ def test_model_scores(docs):
     assert (split.n_known == got.n_known).all() and np.corrcoef(split.score, got.score)[0, 1] > 0.99
 
 
+def test_model_parts_share_one_worker(docs, capsys):
+    """Each Python step of a plan has a worker of its own, so a step for each part would hold all parts at once."""
+    parts, total, distinct = language_model.train_model(docs, bucket_bytes=2000, part_bytes=4000)
+    language_model.score_texts(docs, parts, total, distinct).explain()
+    assert len(parts) > 1 and capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_fingerprints_estimate_similarity(spark, docs):
     r = random.Random(3)
     words = [f"w{i}" for i in range(1200)]
