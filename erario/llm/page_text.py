@@ -10,13 +10,18 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content isn't shown as text, or isn't part of an article.
-UNSEEN = ("script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "textarea", "select", "head", "title")
+UNSEEN = ("script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "textarea", "select", "title")
+#: Of these, the ones that hold plain text: without an end tag they reach to the end of the page.
+RAW = ("script", "style", "noscript", "iframe", "textarea", "title")
+#: What a head may hold; anything else ends it, as its end tag is optional.
+IN_HEAD = frozenset(("head", "html", "base", "link", "meta", *UNSEEN))
 BESIDE = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog"}
 #: Words in a class, id or role that mark what stands beside an article.
 BESIDE_NAMES = frozenset(
@@ -30,10 +35,11 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ARTICLES = ("article", "main")
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(UNSEEN) + r""")\b(?:"[^"]*"|'[^']*'|[^"'>])*>.*?(?:</\1\s*>|\Z)"""
+    r"<!--.*?(?:-->|\Z)|<(" + "|".join(RAW) + r""")\b(?:"[^"]*"|'[^']*'|[^"'>])*(?<!/)>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)>|<[!?/][^>]*>""",
     re.S | re.I,
 )
+_UNSEEN_END = re.compile(r"</(" + "|".join(UNSEEN) + r")\b", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -49,32 +55,69 @@ def _beside(name: str, attributes: str) -> bool:
 def tokens(page: str) -> list[tuple[str, str, bool]]:
     """(tag, text, beside): one entry for each tag or text of a page; ``beside`` if inside a menu, advert or the like."""
     out: list[tuple[str, str, bool]] = []
-    open_tags: list[tuple[str, bool]] = []
-    beside, at = 0, 0
+    open_tags: list[tuple[str, bool, int]] = []
+    forms: list[tuple[int, int]] = []
+    last_end = {m[1].lower(): m.start() for m in _UNSEEN_END.finditer(page)}
+    beside, at, in_head, unseen = 0, 0, False, ""
+
+    def add_text(text: str) -> None:
+        nonlocal in_head
+        in_head = in_head and not text.strip()
+        if text and not in_head and not unseen:
+            out.append(("", text, beside > 0))
+
+    def close() -> str:
+        nonlocal beside
+        name, aside, begin = open_tags.pop()
+        beside -= aside
+        if name == "form":
+            forms.append((begin, len(out)))
+        return name
+
     for m in _TOKEN.finditer(page):
-        if m.start() > at:
-            out.append(("", page[at : m.start()], beside > 0))
+        add_text(page[at : m.start()])
         at = m.end()
         name = (m[3] or "").lower()
         if not name:
             continue
+        if unseen:
+            unseen = "" if m[2] and name == unseen else unseen
+            continue
+        if name == "head":
+            in_head = not m[2]
+            continue
+        in_head = in_head and name in IN_HEAD
+        if name in UNSEEN:
+            if not m[2] and not m[4].endswith("/") and last_end.get(name, -1) >= at:
+                unseen = name
+            continue
+        if in_head:
+            continue
         if not m[2]:
-            aside = _beside(name, m[4])
+            aside = name != "form" and _beside(name, m[4])
             if name not in VOID and not m[4].endswith("/") and (aside or name not in INLINE and name not in ("p", "li")):
-                open_tags.append((name, aside))
+                open_tags.append((name, aside, len(out)))
                 beside += aside
             out.append((name, "", beside > 0))
         else:
             out.append(("/" + name, "", beside > 0))
-            if any(name == n for n, _ in open_tags):
-                while True:
-                    closed, aside = open_tags.pop()
-                    beside -= aside
-                    if closed == name:
-                        break
-    if at < len(page):
-        out.append(("", page[at:], beside > 0))
-    return out
+            if any(name == n for n, *_ in open_tags):
+                while close() != name:
+                    pass
+    add_text(page[at:])
+    while open_tags:
+        close()
+    return _mark_forms(out, forms) if forms else out
+
+
+def _mark_forms(parts: list[tuple[str, str, bool]], forms: list[tuple[int, int]]) -> list[tuple[str, str, bool]]:
+    """Forms stand beside the article, but for those around it: they hold its mark, or most of the page's text."""
+    size = list(accumulate((0 if beside else len(text.strip()) for _, text, beside in parts), initial=0))
+    marks = list(accumulate((tag in ARTICLES for tag, _, _ in parts), initial=0))
+    for begin, end in forms:
+        if marks[end] == marks[begin] and 2 * (size[end] - size[begin]) <= size[-1]:
+            parts[begin:end] = [(tag, text, True) for tag, text, _ in parts[begin:end]]
+    return parts
 
 
 def tag_weights(pages: list[str], most: float = 8.0, least: float = 0.01) -> dict[str, float]:

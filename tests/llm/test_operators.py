@@ -133,6 +133,20 @@ def test_main_text():
     assert page_text.main_text(None, weights) == page_text.main_text("<p></p>", {}) == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><script>'<div>'</script><meta charset=utf-8><body><p>Tea and cake now.</p></body></html>",
+        "<body><svg class='icon'/><p>Tea and cake now.</p><svg><text>No</text></svg></body>",
+        "<body><object data='x'><p>Tea and cake now.</p></body>",
+        "<body><form id='form1' action='x.aspx'><nav>Home</nav><div><p>Tea and cake now.</p></div></form></body>",
+        "<body><p>Tea and cake now.</p><form>Your name</form></body>",
+    ],
+)
+def test_main_text_of_pages_with_open_or_enclosing_elements(page):
+    assert page_text.main_text(page, {}, unknown=-0.1) == "Tea and cake now."
+
+
 def test_model_scores(docs):
     base = docs.where("doc_id % 3 > 0")
     parts, total, distinct = language_model.train_model(base)
