@@ -1,10 +1,10 @@
-"""Remove long passages that repeat across or within documents, by suffix order over the places where text repeats.
+"""Remove long passages that repeat across or within documents, by hashes of all strings around the places where text repeats.
 
 Any string of ``length`` bytes holds an anchor: the smallest hash among its short pieces. Equal strings have the same
 anchor at the same place, so only the surroundings of anchors that occur again need comparing, and those of one anchor
-meet in one task. There their suffixes are numbered by prefix doubling and sorted. Neighbours in that order which agree in
-``length`` bytes are one string at several positions: all but the smallest have a longest previous factor of at least
-that length, and all but the largest have a later match as long.
+meet in one task. There the string at each position is hashed by doubling its length, and sorting puts equal hashes side by
+side. One hash at several positions is a string that occurs again: all but the first place have an earlier match, and all
+but the last a later one.
 
 An anchor that occurs very often, as in a passage that many texts share or a long run of one character, would gather too
 much in that task. Each string of ``length`` bytes belongs to one anchor, so those of frequent anchors are compared by
