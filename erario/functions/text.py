@@ -88,10 +88,13 @@ def raw_cells(line: Column, sep: Column) -> Column:
     # Every match consumes its leading separator (one is prepended for the first
     # cell), so an empty first cell is never a zero-length match that would make
     # the matcher skip the separator after it. Possessive loops keep long cells from
-    # recursing once per character.
+    # recursing once per character. Lines without a quote take the plain split.
     semi = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(r';("(?:[^"]++|"")*+"|[^;]*+)'), 1)
     comma = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]++|"")*+"|[^,]*+)'), 1)
-    return F.when(sep == ",", comma).otherwise(semi)
+    quoted = line.contains('"')
+    return (
+        F.when(quoted & (sep == ","), comma).when(quoted, semi).when(sep == ",", F.split(line, ",", -1)).otherwise(F.split(line, ";", -1))
+    )
 
 
 def unquote(x: Column) -> Column:

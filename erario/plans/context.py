@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.operators import facts, revenue, staging
-from erario.operators.joins import materialize
+from erario.operators.joins import join_small, materialize
 from erario.session import run_dir
 from erario.sources.expense_exports import ExpenseExports
 from erario.sources.tables import read_table
@@ -49,10 +49,15 @@ class Landing:
         return self.exports.rows()
 
     @cached_property
-    def expense_staging(self) -> DataFrame:
-        path = run_dir(self.spark, "expense-rows")  # parsed once, then read twice
+    def stored_rows(self) -> DataFrame:
+        """All expense rows with their fingerprints, parsed once and stored for the jobs that read them several times."""
+        path = run_dir(self.spark, "expense-rows")
         staging.fingerprint_rows(self.expense_rows).write.parquet(path)
-        return staging.staging_rows(self.spark.read.parquet(path))
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def expense_staging(self) -> DataFrame:
+        return staging.staging_rows(self.stored_rows)
 
     @cached_property
     def latest_files(self) -> DataFrame:
@@ -60,7 +65,11 @@ class Landing:
 
     @cached_property
     def expense_fact(self) -> DataFrame:
-        return facts.expense_fact(self.exports.rows(self.latest_files), self.years)
+        if "stored_rows" in self.__dict__:
+            rows = join_small(self.stored_rows, self.latest_files.select("file_path"), "file_path", "left_semi")
+        else:
+            rows = self.exports.rows(self.latest_files)
+        return facts.expense_fact(rows, self.years)
 
     @cached_property
     def revenue_staging(self) -> DataFrame:

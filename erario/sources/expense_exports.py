@@ -179,7 +179,9 @@ def bound_cells(lines: DataFrame, layouts: DataFrame, cells: dict[str, str]) ->
     """
     layout = layouts.select("file_path", "ibge_code", "tipo", "sep", *LAYOUT_POSITIONS)
     j = join_small(lines.select("file_path", "line_no", "line"), layout, "file_path")
-    j = j.withColumn("raw", raw_cells(F.col("line"), F.col("sep")))
+    # The optimizer pushes filters below a plain column, splitting each line once more for every cell they read. It
+    # pushes none that reads what explode makes, so the split is exploded from an array of one.
+    j = j.withColumn("raw", F.explode(F.array(raw_cells(F.col("line"), F.col("sep")))))
     keep = ["file_path", "line_no", "line", "ibge_code", "tipo", "sep", "raw", *[f"pos_{f}" for f in AMOUNT_FIELDS]]
     # Only the bound cells are cleaned, each once, as plain (code-generated) expressions.
     j = j.select(*keep, *[clean_cell(F.try_element_at(F.col("raw"), F.col(f"pos_{k}"))).alias(v) for k, v in cells.items()])

@@ -25,3 +25,9 @@ def test_stored_years_are_pruned(spark, sf0001):
 def test_fact_uses_partial_aggregation(spark, sf0001):
     plan = _plan(Landing(spark, sf0001).expense_fact)
     assert "partial_sum" in plan
+
+
+def test_each_expense_line_is_split_once(spark, sf0001):
+    """Filters on cells must not carry copies of the split below it: one for each separator is all there is."""
+    for rows in (expense.read_expense_rows(spark, sf0001), expense.derive_year(spark, sf0001)):
+        assert _plan(rows).count("regexp_extract_all") == 2
