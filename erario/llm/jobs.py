@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.llm.collocations import mine_phrases
 from erario.llm.decontamination import find_items, ids_digest
 from erario.llm.language_model import score_texts, train_model
 from erario.llm.mixing import count_words, mix_sources
 from erario.llm.near_duplicates import fingerprint_documents, group_fingerprints
 from erario.llm.page_text import extract_text
+from erario.llm.packing import pack_documents
 from erario.llm.quality import score_quality
+from erario.llm.ranked_search import search
 from erario.llm.repeats import remove_repeats
 from erario.llm.sharding import shard_by_bytes, text_bytes
 from erario.llm.warc import read_archives, write_archives
@@ -114,3 +117,21 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every text without the bytes of any 200-byte string that also starts elsewhere."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return remove_repeats(docs, 200).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rank_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that score highest for each benchmark item."""
+    found = search(_table(spark, root, "documents"), _table(spark, root, "benchmark"), top=50)
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's first 2,000 phrases of two to five words that occur together far more often than chance."""
+    return mine_phrases(_table(spark, root, "documents"), least=100, longest=5, top=2000)
+
+
+def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2,048 tokens."""
+    pieces = pack_documents(_table(spark, root, "documents"), length=2048, end_id=1)
+    length = (F.octet_length("ids") / 4).cast("long")
+    return pieces.select("doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
