@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ from erario.session import run_dir
 #: How the byte-level vocabulary parts a text before it merges bytes.
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_BYTES = 4
+#: White space of a length that the tokenizer's own pattern can't take in.
+LONG_BLANK = re.compile(r"(?<!\s)\s{50000,}")
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -31,6 +34,21 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def text_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """Ids of a text. Of a long blank, all but the last character form one part, as in a short one; a blank that ends the text is one part."""
+    in_parts, whole = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (PARTS, r"(?s:.+)"))
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for blank in LONG_BLANK.finditer(text) if len(text) >= 50000 else ():
+            end = blank.end() - (blank.end() < len(text))
+            ids += in_parts.encode_ordinary(text[at : blank.start()]) + whole.encode_ordinary(text[blank.start() : end])
+            at = end
+        return ids + in_parts.encode_ordinary(text[at:])
+
+    return encode
+
+
 def tokenize(docs: DataFrame, ranks: dict[bytes, int], end_id: int, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """(doc_id, ids, part, before): each text's ids and the end's as little-endian 32-bit numbers, in the order of the scan.
 
@@ -40,10 +58,10 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int], end_id: int, text: str =
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # as large as the vocabulary
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = tiktoken.Encoding("ranks", pat_str=PARTS, mergeable_ranks=shared.value, special_tokens={})
+        encode_text = text_encoder(shared.value)
         before = 0
         for batch in batches:
-            ids = [np.array([*encoding.encode_ordinary(t or ""), end_id], dtype="<u4").tobytes() for t in batch["text"]]
+            ids = [np.array([*encode_text(t or ""), end_id], dtype="<u4").tobytes() for t in batch["text"]]
             counts = np.fromiter(map(len, ids), dtype="int64", count=len(ids)) // ID_BYTES
             starts = before + np.cumsum(counts) - counts
             before += int(counts.sum())

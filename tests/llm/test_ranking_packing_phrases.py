@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from erario.llm import collocations, jobs
+from erario.llm import collocations, jobs, packing
 from erario.llm.collocations import mine_phrases
 from erario.llm.packing import pack_documents, sequences
 from erario.llm.ranked_search import search
@@ -96,6 +96,17 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(spark, root):
         assert s.offset.tolist() == [0, *s.length.cumsum()[:-1]]
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\t "])
+def test_long_blanks_have_the_ids_of_short_ones(monkeypatch, blank):
+    encode = packing.text_encoder(packing.load_ranks())
+    texts = [f"a{blank * 25000} b {blank * 25000}", blank * 30000 + "x", f"a{blank * 60000}"]
+    want = [encode(t) for t in texts]
+    monkeypatch.setattr(packing, "LONG_BLANK", re.compile("(?!)"))
+    assert want == [encode(t) for t in texts]
+    monkeypatch.undo()
+    assert len(encode(" " * 3_000_000 + "end")) > 2
+
+
 def test_sequences_are_padded(spark, docs):
     pieces = pack_documents(docs, length=64)
     whole = sequences(pieces, length=64, pad_id=7).toPandas().sort_values("sequence_id")
