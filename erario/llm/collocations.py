@@ -20,85 +20,144 @@ from pyspark.sql import functions as F
 from erario.session import run_dir
 
 #: Words hold no space, tab, line end, capital or mark that ends a piece. So control characters can take the place of A-I
-#: while phrases are sorted, and a tab between words sorts before all that words hold.
+#: while phrases are sorted, and a tab between words sorts before all that words hold. A word of one full stop ends a piece.
 _CODES = bytes(
     c + 65 if c < 9 else 10 if chr(c) in ".,;:!?\n\v\f\r" else 32 if chr(c) in " \t" else c + 32 if 65 <= c <= 90 else c for c in range(256)
 )
 _BACK = bytes(c - 65 if 65 <= c < 74 else 32 if c == 9 else c for c in range(256))
-#: Slots of the filter that tells words that may be frequent: 8 MB, whatever the input.
-FILTER_BITS = 26
-#: Counts that a task holds before it passes them on.
-HELD = 400_000
-
-
-def split_pieces(text: bytes | None) -> Iterator[list[bytes]]:
-    """The words of each piece of a text, coded for sorting."""
-    return map(bytes.split, (text or b"").translate(_CODES).split(b"\n"))
-
-
-def _counted(totals: Counter, names: list[str]) -> pd.DataFrame:
-    """Counts in the order of their keys, (language, phrase)."""
-    rows = sorted(totals.items())
-    return pd.DataFrame([(lang, phrase, n) for (lang, phrase), n in rows], columns=names)
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """(lang, phrase, n): occurrences of each word; ``docs`` has lang and text, as bytes."""
+END = b"."
+#: Hashes that are counted to tell pairs and triples of words that may be frequent: 16 million slots in parts of 4,096.
+SLOT_BITS, PART = 24, 4096
+#: Counts, and bytes of text, that a task holds before it passes them on.
+HELD, LOT_BYTES = 400_000, 1 << 22
+COUNTED = "lang string, phrase binary, n long, part int, slots binary"
+
+
+class Vocabulary(dict):
+    """Numbers words as they come, from 1, and keeps a hash of each; 0 is the end of a piece."""
+
+    def __init__(self, lang: str):
+        super().__init__({END: 0})
+        self.salt, self.hashes = crc32(lang.encode()), [0]
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = n = len(self)
+        self.hashes.append(crc32(word, self.salt) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
+        return n
+
+
+def lots(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes]]]:
+    """The words of texts of one language, some megabytes at a time; every piece ends with ``END``."""
+    for batch in batches:
+        for lang, texts in batch.groupby("lang")["text"]:
+            lot, size = [], 0
+            for text in texts:
+                if text:
+                    lot.append(text.translate(_CODES))
+                    size += len(text)
+                if size >= LOT_BYTES:
+                    yield lang, b"\n".join([*lot, b""]).replace(b"\n", b" . ").split()
+                    lot, size = [], 0
+            yield lang, b"\n".join([*lot, b""]).replace(b"\n", b" . ").split()
+
+
+def slots(ids: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of the pair and of the triple of words that start at each place; 0 where a piece ends before."""
+    h, inside = np.array(vocabulary.hashes, dtype="uint64")[ids], ids > 0
+    pairs = (h[:-1] ^ (h[:-1] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + h[1:]
+    triples = (pairs[:-1] ^ (pairs[:-1] >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) + h[2:]
+    pair = np.where(inside[:-1] & inside[1:], np.maximum(pairs * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS), np.uint64(1)), 0)
+    triple = np.where((pair[:-1] > 0) & inside[2:], np.maximum(triples * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS), np.uint64(1)), 0)
+    return pair.astype("int64"), triple.astype("int64")
+
+
+def count_words(docs: DataFrame, least: int) -> DataFrame:
+    """Occurrences of each word (lang, phrase, n), and of the slots of pairs and triples (part, slots).
+
+    A task counts a slot up to ``least``, which is all that matters, so one or four bytes each suffice.
+    """
+    kind = "uint8" if least < 256 else "uint32"
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: Counter = Counter()
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                for word, n in Counter(w for piece in split_pieces(text) for w in piece).items():
-                    totals[lang, word.translate(_BACK)] += n
-                if len(totals) > HELD:
-                    yield _counted(totals, ["lang", "phrase", "n"])
-                    totals.clear()
-        yield _counted(totals, ["lang", "phrase", "n"])
-
-    rows = docs.mapInPandas(count, "lang string, phrase binary, n long")
-    return rows.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
+        held, known = np.zeros(1 << SLOT_BITS, dtype=kind), {}
+
+        def words_of(lang: str) -> pd.DataFrame:
+            vocabulary, totals = known.pop(lang)
+            rows = [(lang, w.translate(_BACK), n) for w, n in zip(vocabulary, totals.tolist()) if w != END]
+            return pd.DataFrame(rows, columns=["lang", "phrase", "n"]).assign(part=None, slots=None)
+
+        for lang, words in lots(batches):
+            vocabulary, totals = known.get(lang) or (Vocabulary(lang), np.zeros(0, dtype="int64"))
+            ids = np.fromiter(map(vocabulary.__getitem__, words), dtype="int64", count=len(words))
+            counts = np.bincount(ids, minlength=len(vocabulary))
+            counts[: len(totals)] += totals
+            known[lang] = vocabulary, counts
+            if len(ids) > 2:
+                found, n = np.unique(np.concatenate(slots(ids, vocabulary)), return_counts=True)
+                held[found] = np.minimum(held[found] + n, least)
+            if len(vocabulary) > HELD:
+                yield words_of(lang)
+        for lang in list(known):
+            yield words_of(lang)
+        parts = held.reshape(-1, PART)
+        for some in np.array_split(np.flatnonzero(parts[:, 1:].any(axis=1)), 16):
+            yield pd.DataFrame({"lang": None, "phrase": None, "n": None, "part": some, "slots": [parts[p].tobytes() for p in some]})
+
+    return docs.mapInPandas(count, COUNTED)
+
+
+def frequent_slots(counted: DataFrame, least: int) -> np.ndarray:
+    """A bit for each slot with ``least`` occurrences: 2 MB, whatever the input.
+
+    Pairs and triples without it can't be frequent. In a corpus that fills the slots more phrases pass and are counted for
+    nothing; none is lost.
+    """
+    kind = "uint8" if least < 256 else "uint32"
 
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, held in zip(batch["part"], batch["slots"]):
+                totals[part] = np.minimum(totals.get(part, 0) + np.frombuffer(held, dtype=kind).astype("int64"), least)
+        bits = [np.packbits(t >= least, bitorder="little").tobytes() for t in totals.values()]
+        yield pd.DataFrame({"part": list(totals), "bits": bits})
 
-def word_filter(words: DataFrame) -> np.ndarray:
-    """A bit for each hash of these words. With more words than bits it passes more phrases to be counted; it loses none."""
-    slot = F.crc32(F.concat("lang", F.lit(" "), "phrase").cast("binary")).bitwiseAND((1 << FILTER_BITS) - 1) + 1  # they count from 1
-    parts = words.select(F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("bit"))
-    bits = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
-    for r in parts.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():  # at most 8 MB in all
-        bits[(r.part - 1) * 4096 : r.part * 4096] = np.frombuffer(r.bits, dtype=np.uint8)
-    return bits
+    bits = np.zeros((1 << SLOT_BITS) // PART, dtype=f"V{PART // 8}")
+    for r in counted.where("part is not null").select("part", "slots").repartition("part").mapInPandas(add, "part int, bits binary").collect():
+        bits[r.part] = bytes(r.bits)
+    return bits.view("uint8")
 
 
 def count_stretches(docs: DataFrame, bits: np.ndarray, longest: int) -> DataFrame:
-    """(lang, phrase, n): the stretch of up to ``longest`` words from every word on, cut before the first rare one."""
+    """(lang, phrase, n): from every word on, the stretch of up to ``longest`` words of which all pairs and triples may be frequent."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits, totals, frequent = shared.value, Counter(), {}
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                prefix = f"{lang} ".encode()
-                known = frequent.setdefault(lang, {})
-                for piece in split_pieces(text):
-                    run: list[bytes] = []
-                    for word in [*piece, None]:
-                        passes = known.get(word)
-                        if passes is None and word is not None:
-                            slot = crc32(prefix + word.translate(_BACK)) & ((1 << FILTER_BITS) - 1)
-                            passes = known[word] = bool(bits[slot >> 3] >> (slot & 7) & 1)
-                        if passes:
-                            run.append(word)
-                        elif run:
-                            for i in range(len(run) - 1):
-                                totals[lang, b"\t".join(run[i : i + longest])] += 1
-                            run = []
-                if len(totals) > HELD:
-                    yield _counted(totals, ["lang", "phrase", "n"])
-                    totals.clear()
-                if len(known) > HELD:
-                    known.clear()
-        yield _counted(totals, ["lang", "phrase", "n"])
+        bits, totals, known = shared.value, Counter(), {}
+
+        def sorted_counts() -> pd.DataFrame:
+            rows = [(lang, phrase, n) for (lang, phrase), n in sorted(totals.items())]
+            totals.clear()
+            return pd.DataFrame(rows, columns=["lang", "phrase", "n"])
+
+        for lang, words in lots(batches):
+            vocabulary = known.setdefault(lang, Vocabulary(lang))
+            ids = np.fromiter(map(vocabulary.__getitem__, words), dtype="int64", count=len(words))
+            if len(ids) > 2:
+                pair, triple = ((s > 0) & (bits[s >> 3] >> (s & 7) & 1 > 0) for s in slots(ids, vocabulary))
+                runs, length = pair, 1 + pair.astype("int64")
+                for k in range(3, longest + 1):
+                    runs = runs[:-1] & runs[1:]
+                    runs = runs & triple if k == 3 else runs
+                    length[: len(runs)] += runs
+                starts = np.flatnonzero(pair)
+                for i, n in zip(starts.tolist(), length[starts].tolist()):
+                    totals[lang, b"\t".join(words[i : i + n])] += 1
+            if len(totals) > HELD:
+                yield sorted_counts()
+            if len(vocabulary) > HELD:
+                del known[lang]
+        yield sorted_counts()
 
     return docs.mapInPandas(count, "lang string, phrase binary, n long")
 
@@ -172,9 +231,11 @@ def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
         df.write.option("compression", "zstd").parquet(f"{path}/{name}")
         return spark.read.schema(df.schema).parquet(f"{path}/{name}")
 
-    words = stored(count_words(texts), "words")
+    counted = stored(count_words(texts, least), "counted")
+    words = counted.where("part is null").groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
+    words = stored(words, "words")
     frequent = words.where(F.col("n") >= least)
-    stretches = stored(count_stretches(texts, word_filter(frequent), longest), "stretches")
+    stretches = stored(count_stretches(texts, frequent_slots(counted, least), longest), "stretches")
     phrases = stored(count_phrases(stretches, least), "phrases")
     parts = frequent.unionByName(phrases)
 
