@@ -29,15 +29,15 @@ def stage_amount(tipo: F.Column) -> F.Column:
     return F.when(tipo == "empenhadas", nz(F.col("liquido"))).otherwise(nz(F.col("bruto")) + nz(F.col("restos")))
 
 
-def expense_fact(rows: DataFrame, years: list[int] | None = None) -> DataFrame:
-    """Committed, settled and paid per (municipality, year, entity, agency, unit, function).
+def expense_fact(rows: DataFrame, years: list[int] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Committed, settled and paid per (municipality, year, entity, agency, unit, function), and per ``by``.
 
     ``rows`` are those of each period's latest file. NULL keys form their own
     group; NULL amounts count as 0; a stage absent from a group gives 0.
     """
     r = rows if years is None else rows.filter(F.col("ano").isin(list(years)))
     amt = stage_amount(F.col("tipo"))
-    agg = r.withColumnRenamed("ano", "exercicio").groupBy(*EXPENSE_KEYS).agg(
+    agg = r.withColumnRenamed("ano", "exercicio").groupBy(*by, *EXPENSE_KEYS).agg(
         *[
             F.sum(F.when(F.col("tipo") == stage, amt).otherwise(F.lit(0))).cast(MONEY_SUM).alias(name)
             for stage, name in zip(STAGES, ("valor_empenhado", "valor_liquidado", "valor_pago"))

@@ -7,15 +7,20 @@ a DataFrame; nothing is collected to the Spark driver.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.years import fetch_date
-from erario.operators import cleaning, columns, facts, staging
+from erario.functions.text import clean_cells, is_blank_line, separator_of, strip_left
+from erario.operators import cleaning, columns, entity_names, history, staging
+from erario.operators.joins import join_small, materialize
 from erario.plans.context import Landing
 from erario.session import run_dir
+from erario.sinks.evolving import append_evolving, column_fill
 from erario.sinks.tables import store_by_year, write_staging
+from erario.sources import manifest
 
 
 def read_expense_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -117,3 +122,61 @@ def route_files(spark: SparkSession, root: str) -> DataFrame:
 
     return route(Landing(spark, root).table("export_lines"))
 
+
+def load_evolving_staging(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load every landed export whole, as text, into tables that gain a column whenever a file brings a new one.
+
+    The tables lie under ``out``, and files without rows are listed in ``out``/skipped. Loading again adds only files that
+    are new. Returned is each table's every column: its place, the file that brought it and how many rows have a value.
+    """
+    out = out or run_dir(spark, "text-staging")
+    lines = Landing(spark, root).table("export_lines").select("file_path", "line_no", "line")
+    head = F.col("line")
+    files = lines.filter("line_no = 1").select(
+        "file_path",
+        separator_of(head).alias("sep"),
+        columns.normalized_names(head, separator_of(head)).alias("nomes"),
+        strip_left(head).startswith("<").alias("html"),
+    )
+    files = materialize(files.join(manifest.route_files(lines).select("file_path", "target"), "file_path"))
+    body = join_small(lines.filter("line_no > 1"), files.filter("not html"), "file_path").filter(~is_blank_line(head, F.col("sep")))
+    # Of a repeated name the first cell counts, so later ones are left out of the map.
+    cells = F.zip_with("nomes", F.slice("celulas", F.lit(1), F.size("nomes")), lambda n, c: F.struct(n.alias("n"), c.alias("c")))
+    first = F.filter(cells, lambda x, i: (x["n"] != "") & (F.array_position("nomes", x["n"]) == i + 1))
+    rows = body.withColumn("celulas", F.explode(F.array(clean_cells(head, F.col("sep")))))
+    rows = rows.select("target", "file_path", "line_no", F.map_from_entries(first).alias("celulas"))
+    parsed = run_dir(spark, "text-rows")  # split once, then read for each table
+    rows.write.partitionBy("target").parquet(parsed)
+    rows = spark.read.schema(rows.schema).parquet(parsed)
+    files = materialize(files.join(rows.select("file_path").distinct().withColumn("loaded", F.lit(True)), "file_path", "left"))
+    files.filter("loaded is null").select("file_path", "target", "html").write.mode("overwrite").parquet(f"{out}/skipped")
+    found = []
+    for target in manifest.TARGETS:
+        headers = files.filter((F.col("target") == target) & F.col("loaded"))
+        append_evolving(headers, rows.filter(F.col("target") == target), f"{out}/{target}")
+        found.append(column_fill(spark, f"{out}/{target}").select(F.lit(target).alias("tabela"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def expense_fact_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every version of each expense fact row with the days on which it was current, as written to ``out``."""
+    out = out or run_dir(spark, "expense-fact-history")
+    rows = history.expense_fact_history(Landing(spark, root).exports)
+    rows.write.mode("overwrite").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
+
+
+def entity_spending_series(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each registered entity's committed, settled and paid amounts by year, whatever the exports called it.
+
+    The names found, with their entity and score, are written to ``out``.
+    """
+    out = out or run_dir(spark, "entity-names")
+    L = Landing(spark, root)
+    fact = materialize(L.expense_fact)
+    places = L.table("municipalities").select("muni_id", "ibge_code")
+    entities = L.table("entities").select("muni_id", "entity_id", "code", "name").join(places, "muni_id")
+    names = fact.select("ibge_code", "entidade").filter("entidade is not null").distinct()
+    matches = entity_names.match_names(names, entities)
+    matches.write.mode("overwrite").parquet(out)
+    return entity_names.entity_spending(fact, spark.read.schema(matches.schema).parquet(out))

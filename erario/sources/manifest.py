@@ -24,6 +24,10 @@ def landed_paths(export_lines: DataFrame, revenue_rows: DataFrame, revenue_pages
     )
 
 
+# Staging tables that expense files go to.
+TARGETS = (*[f"stg_despesas_{s}" for s in STAGES], "stg_outros")
+
+
 def discover_files(paths: DataFrame, extensions=("csv",), exclude_dirs=("backup",)) -> DataFrame:
     """Manifest of listed paths: extension filter (any case), excluded folders skipped (any case)."""
     p = F.col("path")

@@ -9,6 +9,7 @@ LANDING_TABLES = (
     "portal_payloads",
     "revenue_rows",
     "revenue_pages",
+    "report_pdfs",
     "municipalities",
     "entities",
     "budget_functions",
