@@ -9,6 +9,7 @@ the group knows, so it never holds more than one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 BITS_PER_ENTRY, PROBES = 8, 5
 #: Ratio between the counts of neighbouring levels.
 LEVEL_BASE = 1.5
+#: What each level stands for: the mean of the whole numbers that have it. The first three stand for 1, 2 and 3.
+LEVEL_COUNTS = np.array([0.0] + [(math.ceil(LEVEL_BASE ** (q - 1)) + math.ceil(LEVEL_BASE**q) - 1) / 2 for q in range(1, 256)])
 TOKENS_AT_ONCE = 1 << 20
 #: So many times that are looked up for each loading of a model that comes in several parts.
 LOTS_AT_ONCE = 2
@@ -136,8 +139,7 @@ def log_probabilities(word_levels: np.ndarray, pair_levels: np.ndarray, total: i
 
     The bigram counts are smoothed by ``prior`` words drawn from the unigrams, and these by adding one to every count.
     """
-    count = lambda levels: np.where(levels > 0, LEVEL_BASE ** (levels.astype(float) - 1) * (1 + LEVEL_BASE) / 2 * (levels > 2) + (levels <= 2), 0.0)
-    words, pairs = count(word_levels), count(pair_levels)
+    words, pairs = LEVEL_COUNTS[word_levels], LEVEL_COUNTS[pair_levels]
     before = np.concatenate(([words[-1]], words[:-1]))  # ahead of the first comes an end, as ahead of every other
     alone = (words + 1) / (total + distinct + 1)
     return np.log10((np.minimum(pairs, before) + prior * alone) / (before + prior))

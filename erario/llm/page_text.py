@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from functools import lru_cache
 from itertools import accumulate
 
 import pandas as pd
@@ -30,13 +31,20 @@ BESIDE_NAMES = frozenset(
     "navigation newsletter notice notices notification pagination popup promo promotion related replies respond search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say how such an element is placed or built, not what it holds: a comment list holds comments.
+PLACING = frozenset(
+    "area bar block bottom box col column container content desktop group inner item items left link links list main mobile outer panel "
+    "primary right row section secondary slot small sticky text top unit wrap wrapper zone".split()
+)
+#: First words of names that tell a state of the page, such as that it has a sidebar.
+STATES = frozenset("has hide is no not show with without".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLES = ("article", "main")
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(RAW) + r""")\b(?:"[^"]*"|'[^']*'|[^"'>])*(?<!/)>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)>|<[!?/][^>]*>""",
+    r"<!--.*?(?:-->|\Z)|<(" + "|".join(RAW) + r""")\b(?:"[^"]*"|'[^']*'|[^"'<>])*(?<!/)>.*?(?:</\1\s*>|\Z)"""
+    r"""|<(/?)([a-zA-Z][^\s/<>]*)((?:"[^"]*"|'[^']*'|[^"'<>])*)>|<[!?/][^<>]*>""",
     re.S | re.I,
 )
 _UNSEEN_END = re.compile(r"</(" + "|".join(UNSEEN) + r")\b", re.I)
@@ -48,8 +56,16 @@ def _beside(name: str, attributes: str) -> bool:
         return True
     if not attributes or name in ("body", "html", *ARTICLES):
         return False
-    named = " ".join("".join(m) for m in _NAMES.findall(attributes))
-    return not BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower()))
+    return any(_names_beside(name) for m in _NAMES.findall(attributes) for name in "".join(m).split())
+
+
+@lru_cache(1 << 14)
+def _names_beside(name: str) -> bool:
+    """Whether the last telling word of a class, id or role marks what stands beside an article."""
+    words = [w for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()) if w]
+    while len(words) > 1 and words[-1] in PLACING:
+        words.pop()
+    return bool(words) and words[0] not in STATES and words[-1] in BESIDE_NAMES
 
 
 def tokens(page: str) -> list[tuple[str, str, bool]]:

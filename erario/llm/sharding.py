@@ -30,7 +30,8 @@ def find_borders(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[i
     """Borders (group hash, row hash) between shards of near-equal ``size``.
 
     ``keys`` has the columns g, d (hashes) and size. A border falls between two groups of equal ``g`` where that leaves
-    the bytes below it within ``tolerance`` of a shard from the wanted position, and inside a group otherwise.
+    the bytes below it within ``tolerance`` of a shard, or two of the group's texts, from the wanted position, and inside a
+    group otherwise.
     """
     total = keys.agg(F.sum("size")).first()[0] or 0
     slack = tolerance * total / shards
@@ -51,7 +52,7 @@ def find_borders(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[i
             counted = (
                 keys.where(wanted)
                 .groupBy(group.alias("group"), prefix.alias("prefix"), digit.alias("digit"))
-                .agg(F.sum("size").alias("size"), F.min("g").alias("first"), F.max("g").alias("last"))
+                .agg(F.sum("size").alias("size"), F.min("g").alias("first"), F.max("g").alias("last"), F.max("size").alias("largest"))
             )
             for r in counted.collect():  # at most CELLS rows for each open border
                 found.setdefault((step, r["group"], r["prefix"]), []).append(r)
@@ -69,8 +70,12 @@ def find_borders(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[i
                 best = min(best, at, key=lambda x: abs(x[1] - target))
             if cell is None or abs(best[1] - target) <= slack or (g is not None and step == STEPS - 1):
                 borders[i] = (best[0] << shift, 0) if g is None else (g, best[0] << shift)
-            elif g is None and cell[0]["first"] == cell[0]["last"]:
-                still_open[i] = (0, cell[0]["first"], 0, cell[1])  # one group of equal texts: go on by row hash
+            elif g is None and cell[0]["first"] == cell[0]["last"]:  # one group of equal texts
+                group, start, end = cell[0]["first"], cell[1], cell[1] + cell[0]["size"]
+                if min(target - start, end - target) <= max(slack, 2 * cell[0]["largest"]):
+                    borders[i] = (group if target - start < end - target else group + 1, 0)
+                else:
+                    still_open[i] = (0, group, 0, start)  # go on by row hash
             else:
                 still_open[i] = (step + 1, g, prefix * CELLS + cell[0]["digit"], cell[1])
         open_cells = still_open
@@ -89,7 +94,7 @@ def shard_by_bytes(
     """``docs`` with ``shard`` (0 to shards - 1) and ``slot`` (numbers each shard's rows from 0 without gaps).
 
     A document counts as its UTF-8 bytes plus ``overhead``. Equal texts share a shard, unless keeping them together
-    would put a border more than ``tolerance`` of a shard off; then the group is split by id. Rows equal in both text
+    would put a border more than ``tolerance`` of a shard, and more than two texts, off; then the group is split by id. Rows equal in both text
     and id stay together. Null texts count as empty and null ids as one id. An empty table gives an empty result.
     Existing columns named shard or slot are replaced. Large shards are numbered in parts of about ``part_bytes``, so
     no task sorts a whole one. The order depends only on texts and ids.

@@ -85,7 +85,8 @@ def fingerprint(text: Column) -> Column:
         first = F.filter(samples, lambda x, i: (i == 0) | (bin_of(x) != bin_of(F.get(samples, i - 1))))
         return F.transform(first, lambda x: F.shiftleft(bin_of(x), SAMPLE_BITS).bitwiseOR(x.bitwiseAND((1 << SAMPLE_BITS) - 1)))
 
-    words = F.sort_array(F.transform(F.split(text, " "), lambda w: F.xxhash64(w)))
+    spaced = F.translate(text, "\t\n\v\f\r", " " * 5)
+    words = F.sort_array(F.transform(F.split(spaced, " "), lambda w: F.xxhash64(w)))
     return _let(F.sort_array(_let(words, from_words)), smallest)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -184,3 +185,52 @@ def test_quality_without_both_classes(spark, docs):
     labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id long, quality int")
     scores = docs.select(score_quality(docs, labels).alias("s")).toPandas().s
     assert scores.between(0.5, 1).all()
+
+
+def test_small_groups_of_equal_texts_are_not_split(spark):
+    texts = [f"text {i // 2} " * 20 for i in range(120)]
+    got = shard_by_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 7).toPandas()
+    assert (got.groupby("text").shard.nunique() == 1).all()
+    sizes = got.groupby("shard").text.apply(lambda t: (t.str.len() + 8).sum())
+    assert len(sizes) == 7 and sizes.max() - sizes.min() <= 4 * (max(map(len, texts)) + 8)
+
+
+def test_pairs_seen_more_often_are_likelier(spark):
+    """Counts up to three are kept as they are, so scores follow from counting by hand; the filter errs for none of these words."""
+    seen = ["one two", "one two", "two three", "five"]
+    docs = spark.createDataFrame([(t,) for t in [*seen, "one three"]], "text string")
+    parts, total, distinct = language_model.train_model(docs.where("text != 'one three'"))
+    got = {r.text: r.score for r in language_model.score_texts(docs, parts, total, distinct, prior=2.0).collect()}
+    words = [[*t.split(), "."] for t in seen]
+    alone = Counter(w for t in words for w in t)
+    pairs = Counter(p for t in words for p in zip([".", *t], t))
+
+    level = lambda n: n if n < 4 else 4.5  # four and five share a level
+    words_alone = lambda w: (level(alone[w]) + 1) / (total + distinct + 1)
+    want = {}
+    for text in got:
+        t = [*text.split(), "."]
+        want[text] = sum(np.log10((pairs[a, b] + 2 * words_alone(b)) / (level(alone[a]) + 2)) for a, b in zip([".", *t], t))
+    assert got == pytest.approx(want) and got["one two"] > got["two three"]
+
+
+def test_fingerprints_part_words_at_all_white_space(spark):
+    words = [f"w{i}" for i in range(90)]
+    edited = words[:60] + [f"x{i}" for i in range(30)]
+    rows = [(gap.join(words), gap.join(edited)) for gap in (" ", "\n", "\t")]
+    near = spark.createDataFrame(rows, "a string, b string").select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("n"))
+    found = {r.n for r in near.collect()}
+    assert len(found) == 1 and 0.3 < found.pop() < 0.7
+
+
+@pytest.mark.parametrize("name", ["content with-sidebar", "no-sidebar", "comments-open", "has-header-image", "social-history"])
+def test_articles_stay_whatever_else_their_class_names(name):
+    page = f"<html><body><div class='{name}'><p>{'word ' * 50}</p></div><div class='comment-list'><p>{'reply ' * 50}</p></div></body></html>"
+    assert page_text.main_text(page, page_text.tag_weights([])).split() == ["word"] * 50
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!", '<a "', "</", "<script "])
+def test_broken_pages_take_linear_time(part):
+    begun = time.process_time()
+    page_text.main_text(part * (1_000_000 // len(part)), {})
+    assert time.process_time() - begun < 5
