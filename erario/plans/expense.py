@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.years import fetch_date
 from erario.functions.text import clean_cells, is_blank_line, separator_of, strip_left
-from erario.operators import cleaning, columns, entity_names, history, staging
+from erario.operators import carry_over, cleaning, columns, entity_names, history, projection, reconcile, staging
 from erario.operators.joins import join_small, materialize
 from erario.plans.context import Landing
 from erario.session import run_dir
@@ -180,3 +180,14 @@ def entity_spending_series(spark: SparkSession, root: str, out: str | None = Non
     matches = entity_names.match_names(names, entities)
     matches.write.mode("overwrite").parquet(out)
     return entity_names.entity_spending(fact, spark.read.schema(matches.schema).parquet(out))
+
+
+def age_unpaid_commitments(spark: SparkSession, root: str) -> DataFrame:
+    """Each municipality's unpaid commitments by year of origin and by the year whose payments settled them."""
+    L = Landing(spark, root)
+    return carry_over.age_unpaid(carry_over.year_balances(L.exports.rows(L.latest_files)))
+
+
+def project_year_end(spark: SparkSession, root: str) -> DataFrame:
+    """Year-end totals projected from each export fetched while its year was running, beside what the year came to."""
+    return projection.project_year_end(reconcile.snapshot_totals(Landing(spark, root).exports))

@@ -114,3 +114,10 @@ def function_spending_peers(spark: SparkSession, root: str) -> DataFrame:
     """What each municipality pays per inhabitant for each national function, against the median of all."""
     L = Landing(spark, root)
     return peers.function_spending_peers(L.expense_fact, L.table("municipalities"), L.table("budget_functions"))
+
+
+def similar_municipalities(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each municipality and year, the k others that divide their spending most alike over government functions."""
+    L = Landing(spark, root)
+    paid = peers.paid_by_function(L.expense_fact, L.table("budget_functions"))
+    return peers.similar_municipalities(peers.spending_profiles(paid), k)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from erario.operators.peers import function_spending_peers
+import random
+
+from erario.operators.peers import function_spending_peers, similar_municipalities, spending_profiles
 from erario.plans import kpis
 
 
@@ -23,3 +25,23 @@ def test_peers_with_known_answers(spark):
 def test_peers_add_up_to_the_fact(spark, sf0001):
     total = kpis.function_spending_peers(spark, sf0001).agg({"pago": "sum"}).first()[0]
     assert total == kpis.execution_by_entity(spark, sf0001).agg({"pago": "sum"}).first()[0]
+
+
+def test_neighbours_match_all_pairs(spark):
+    rng = random.Random(3)
+    paid = {str(100 + m): {f"{c:02}": rng.choice([-3, 0, 1, 1, 2, 8]) for c in rng.sample(range(1, 9), 4)} for m in range(40)}
+    paid |= {"900": {"01": -5, "02": 0}, "901": {None: 7}, "902": {c: 10 * v for c, v in paid["100"].items()}}
+    rows = [(m, 2024, c, v) for m, by in paid.items() for c, v in by.items()] + [("100", 2025, "01", 1)]
+    profiles = spending_profiles(spark.createDataFrame(rows, "ibge_code string, exercicio int, codigo string, pago int"))
+    shares = {}
+    for m, by in paid.items():
+        by = {c: max(v, 0) for c, v in by.items() if c}
+        if sum(by.values()):
+            shares[m] = {c: v / sum(by.values()) for c, v in by.items()}
+    want = {}
+    for m, own in shares.items():
+        alike = [(-round(sum(min(own.get(c, 0), s) for c, s in sorted(by.items())), 6), n) for n, by in shares.items() if n != m]
+        want |= {(m, 2024, i): (n, abs(s)) for i, (s, n) in enumerate(sorted(alike)[:5], 1)}
+    for block_size in (1000, 7):
+        got = similar_municipalities(profiles, 5, block_size).collect()
+        assert {(r.ibge_code, r.exercicio, r.posicao): (r.vizinho, r.semelhanca) for r in got} == want
