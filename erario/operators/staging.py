@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.amounts import plain_text
 from erario.functions.hashing import fingerprint
+from erario.operators.joins import join_small, materialize
 from erario.sources.expense_exports import AMOUNT_FIELDS
 
 # Columns hashed into an expense row's fingerprint, in order.
@@ -73,7 +74,29 @@ def staging_rows(hashed: DataFrame) -> DataFrame:
     return kept.withColumn("dt_extracao", F.current_timestamp()).select(*STAGING_COLUMNS)
 
 
+def stored_places(batch: DataFrame, staging: DataFrame) -> DataFrame:
+    """Fingerprints of a batch that staging holds, with the files that hold them there.
+
+    The batch's fingerprints go to where staging lies, so a small batch never shuffles the stored rows.
+    """
+    asked = materialize(batch.select("id_linha_hash").distinct())
+    return join_small(staging.select("id_linha_hash", "file_path"), asked, "id_linha_hash", "left_semi").distinct()
+
+
 def new_rows_only(batch: DataFrame, staging: DataFrame) -> DataFrame:
     """Rows of a new batch whose hash is not in staging; repeats inside the batch are kept."""
-    seen = staging.select("id_linha_hash").distinct()
-    return batch.join(seen, "id_linha_hash", "left_anti")
+    batch = materialize(batch)
+    return batch.join(stored_places(batch, staging), "id_linha_hash", "left_anti")
+
+
+def merge_batch(batch: DataFrame, staging: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What a stored batch of new files changes in staging, so that it is as if all files had been loaded together.
+
+    Returned are the rows to add, and the fingerprints and files of stored rows that must go because a new file with a
+    smaller path holds them too. A batch that was merged before changes nothing.
+    """
+    place = ["id_linha_hash", "file_path"]
+    stored = materialize(stored_places(batch, staging))
+    first = materialize(stored.union(batch.select(*place)).groupBy("id_linha_hash").agg(F.min("file_path").alias("file_path")))
+    added = batch.join(first, place, "left_semi").join(stored, place, "left_anti")
+    return added.withColumn("dt_extracao", F.current_timestamp()).select(*STAGING_COLUMNS), stored.join(first, place, "left_anti")
