@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from erario.operators import kpis
 from erario.operators.reconcile import reconcile_revenue
+from erario.operators.revenue import top_revenue_types
 from erario.plans import portal
 
 
@@ -74,3 +75,35 @@ def test_revenue_sides_are_compared(spark):
         2023: ("s23", None, 1, None, None, 1, None, None, "PDF_NAO_ENCONTRADO"),
         2024: (None, "r4", None, 3, None, None, 4, None, "RAW_NAO_ENCONTRADO"),
     }
+
+
+@pytest.fixture(scope="module")
+def fact(spark):
+    rows = [(2023, "Fundo", None, None, 1), (2024, "FUNDO de Saúde", "A", "u", 2), (2024, "FUNDO de Saúde", "A", None, 3), (2024, None, None, None, 4), (2024, "Câmara", "A", "u", 5)]
+    df = spark.createDataFrame([("1", *r) for r in rows], "ibge_code string, exercicio int, entidade string, orgao string, unidade string, valor_pago int")
+    return df.withColumns({"valor_empenhado": F.lit(0), "valor_liquidado": F.lit(0)})
+
+
+def test_agencies_and_names_of_the_fact(fact):
+    by_unit = kpis.execution_by_agency_unit(fact).collect()
+    assert {(r.ano, r.orgao, r.unidade): r.pago for r in by_unit} == {(2024, "A", "u"): 7, (2024, "A", None): 3, (2024, None, None): 4}
+    found = lambda pattern: {r.entidade for r in kpis.search_entities(fact, pattern).collect()}
+    assert found("fundo") == {"Fundo", "FUNDO de Saúde"} and found("SAÚDE$") == {"FUNDO de Saúde"} and found("camara") == set()
+
+
+def test_series_in_long_form(totals):
+    got = {(r.ano, r.metrica): r.valor for r in kpis.annual_series(totals[1], [2022], "mil").collect()}
+    assert got == {(2022, "empenhado"): 0.03, (2022, "liquidado"): 0.02, (2022, "pago"): 0.01}
+
+
+def test_municipalities_rank_within_their_state(spark):
+    paid = _money(spark.createDataFrame([("1", 2024, 5), ("2", 2024, 9), ("3", 2024, 5), ("4", 2024, 1), ("1", 2023, 0)], "ibge_code string, ano int, pago int"), "pago")
+    places = spark.createDataFrame([("1", "SP", "a"), ("2", "SP", "b"), ("3", "SP", "a"), ("4", "RJ", "d")], "ibge_code string, state string, name string")
+    got = {(r.state, r.ano, r.rank): r.ibge_code for r in kpis.rank_municipalities(paid, places).collect()}
+    assert got == {("SP", 2024, 1): "2", ("SP", 2024, 2): "1", ("SP", 2024, 3): "3", ("RJ", 2024, 1): "4", ("SP", 2023, 1): "1"}
+
+
+def test_top_revenue_types_break_ties_by_forecast(spark):
+    rows = [("1", 2024, "11", "a", 1, 5), ("1", 2024, "12", "b", 2, 5), ("1", 2024, "13", "c", 9, None), ("1", 2024, "14", "d", 0, 8)]
+    by_type = spark.createDataFrame(rows, "ibge_code string, ano int, codigo string, especificacao string, previsao int, arrecadacao int")
+    assert [r.codigo for r in top_revenue_types(by_type, 3).orderBy("rank").collect()] == ["14", "12", "11"]
