@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.text import clean_cell
 from erario.sources.expense_exports import AMOUNT_FIELDS, ExpenseExports
 
 # 'total' as a whole word: not preceded or followed by a letter, digit or '_'.
@@ -24,8 +23,8 @@ def drop_total_rows(exports: ExpenseExports) -> DataFrame:
         "file_path",
         "line_no",
         F.coalesce(F.lower(F.col("year_cell")).contains("total"), F.lit(False)).alias("by_year_cell"),
-        F.exists(F.col("raw"), lambda x: x.rlike(TOTAL_WORD)).alias("by_word"),
-        F.coalesce(F.exists(F.col("raw"), lambda x: F.coalesce(F.lower(clean_cell(x)) == "total", F.lit(False))), F.lit(False)).alias("by_whole_cell"),
+        F.exists(F.col("cells"), lambda x: x.rlike(TOTAL_WORD)).alias("by_word"),
+        F.exists(F.col("cells"), lambda x: F.lower(x) == "total").alias("by_whole_cell"),
     )
     return flags.filter(F.col("by_year_cell") | F.col("by_word") | F.col("by_whole_cell"))
 

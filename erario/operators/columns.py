@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.text import EDGE_CHARS, clean_cell, csv_cells
+from erario.functions.text import EDGE_CHARS, csv_cells
 from erario.operators.joins import join_small
 from erario.sources.expense_exports import (
     AMOUNT_FIELDS,
@@ -107,11 +107,11 @@ def normalize_money_columns(exports: ExpenseExports, share: float = MONEY_SHARE)
     valid = exports.status.filter("valid").select("file_path")
     lay = exports.layouts.select("file_path", "header", "sep", F.size("header_cells").alias("n_cols"))
     lay = lay.join(valid, "file_path", "left_semi")
-    body = exports.parsed(valid).filter(~F.col("is_header") & ~F.col("is_blank")).select("file_path", "raw")
+    body = exports.parsed(valid).filter(~F.col("is_header") & ~F.col("is_blank")).select("file_path", "cells")
     body = join_small(body, lay.select("file_path", "n_cols"), "file_path")
     hits = F.transform(
         F.sequence(F.lit(1), F.col("n_cols")),
-        lambda i: F.coalesce(clean_cell(F.try_element_at(F.col("raw"), i)).rlike(STRICT_BRL), F.lit(False)),
+        lambda i: F.coalesce(F.try_element_at(F.col("cells"), i).rlike(STRICT_BRL), F.lit(False)),
     )
     cells = body.select("file_path", F.posexplode(hits).alias("i", "hit"))
     agg = cells.groupBy("file_path", "i").agg(F.avg(F.col("hit").cast("double")).alias("share"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal
 
 import pytest
@@ -100,3 +101,15 @@ def test_fingerprint_keeps_null_positions(spark):
     import hashlib
 
     assert h[0] == hashlib.md5(b"a||||b").hexdigest()
+
+
+def test_trimmed_cells_follow_the_rule_for_single_cells(spark):
+    """Random lines, made up for the test, give the same cells as each raw cell cleaned by itself."""
+    rng = random.Random(7)
+    parts = ["a", "b c", "1.234,56", '"', '""', ";", ";", ",", " ", "\u00a0", '"x"', '";"', ";\"y\";"]
+    lines = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(3000)]
+    df = spark.createDataFrame([(line, sep) for line in lines for sep in ";,"], "line string, sep string")
+    line, sep = F.col("line"), F.col("sep")
+    df = df.select("*", text.trimmed_cells(line, sep).alias("got"), F.transform(text.raw_cells(line, sep), text.clean_cell).alias("want"))
+    for r in df.collect():
+        assert r.got == [c or "" for c in r.want], (r.line, r.sep)
