@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.operators import kpis, revenue
+from erario.operators.joins import materialize
 from erario.plans.context import Landing
 from erario.session import run_dir
 from erario.sinks import kpi_bundle
@@ -52,14 +53,16 @@ def export_kpi_bundle(spark: SparkSession, root: str, out: str | None = None) ->
 
 def write_ptbr_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """pt-BR entity execution CSV per municipality-year; returns its lines."""
-    lines = kpi_bundle.ptbr_lines(kpis.execution_by_entity(Landing(spark, root).expense_fact))
+    # Header and body, the files and the result all read the KPI, so the exports are parsed for it once.
+    lines = kpi_bundle.ptbr_lines(materialize(kpis.execution_by_entity(Landing(spark, root).expense_fact)))
     kpi_bundle.write_ptbr_files(lines, out or run_dir(spark, "ptbr-csv"))
     return lines
 
 
 def kpi_manifest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """JSON preview of each entity dataset; returns the manifest rows."""
-    m = kpi_bundle.entity_manifest(kpis.execution_by_entity(Landing(spark, root).expense_fact))
+    # Counts and samples, the files and the result all read the KPI, so the exports are parsed for it once.
+    m = kpi_bundle.entity_manifest(materialize(kpis.execution_by_entity(Landing(spark, root).expense_fact)))
     docs = kpi_bundle.manifest_json(m)
     docs.repartition("ibge_code", "ano").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "ibge_code", "ano"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from erario.plans import expense, revenue
+from erario.plans import expense, export, revenue
 from erario.plans.context import Landing
 
 
@@ -31,3 +31,15 @@ def test_each_expense_line_is_split_once(spark, sf0001):
     """Filters on cells must not carry copies of the split below it: one for each separator is all there is."""
     for rows in (expense.read_expense_rows(spark, sf0001), expense.derive_year(spark, sf0001)):
         assert _plan(rows).count("regexp_extract_all") == 2
+
+
+def test_results_read_a_stored_kpi(spark, tmp_path):
+    """What is returned beside written files must not parse the exports once more."""
+    lines = ["ano;entidade;empenhado;estornado;reversao;liquido", "2020;Camara;10,00;0,00;0,00;10,00"]
+    path = "landing/despesas/1/empenhadas/despesas_empenhadas_ano2020_20210101.csv"
+    spark.createDataFrame([(path, i + 1, x) for i, x in enumerate(lines)], "file_path string, line_no int, line string").write.parquet(
+        f"{tmp_path}/export_lines.parquet"
+    )
+    for job in (export.write_ptbr_csv, export.kpi_manifest):
+        df = job(spark, str(tmp_path))
+        assert df.count() and "export_lines" not in _plan(df)
