@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from erario.plans import expense, export, revenue
+from erario.plans import expense, export, kpis, revenue
 from erario.plans.context import Landing
 
 
@@ -34,12 +34,16 @@ def test_each_expense_line_is_split_once(spark, sf0001):
 
 
 def test_results_read_a_stored_kpi(spark, tmp_path):
-    """What is returned beside written files must not parse the exports once more."""
+    """What is returned beside written files, or joined from several totals, must not parse the exports once more."""
     lines = ["ano;entidade;empenhado;estornado;reversao;liquido", "2020;Camara;10,00;0,00;0,00;10,00"]
     path = "landing/despesas/1/empenhadas/despesas_empenhadas_ano2020_20210101.csv"
     spark.createDataFrame([(path, i + 1, x) for i, x in enumerate(lines)], "file_path string, line_no int, line string").write.parquet(
         f"{tmp_path}/export_lines.parquet"
     )
-    for job in (export.write_ptbr_csv, export.kpi_manifest):
+    columns = ("ano", "codigo", "especificacao", "subitem", "previsao", "arrecadacao", "para_mais", "para_menos")
+    spark.createDataFrame([], "file_path string, line_no int, " + ", ".join(f"{c} string" for c in columns)).write.parquet(
+        f"{tmp_path}/revenue_rows.parquet"
+    )
+    for job in (export.write_ptbr_csv, export.kpi_manifest, kpis.validation_totals, kpis.surplus_deficit):
         df = job(spark, str(tmp_path))
         assert df.count() and "export_lines" not in _plan(df)
