@@ -14,6 +14,7 @@ from erario.operators.joins import materialize
 from erario.plans.context import Landing
 from erario.session import run_dir
 from erario.sinks import kpi_bundle
+from erario.sinks.tables import by_folder
 
 
 def bundle_kpis(L: Landing) -> dict[str, DataFrame]:
@@ -64,7 +65,7 @@ def kpi_manifest(spark: SparkSession, root: str, out: str | None = None) -> Data
     # Counts and samples, the files and the result all read the KPI, so the exports are parsed for it once.
     m = kpi_bundle.entity_manifest(materialize(kpis.execution_by_entity(Landing(spark, root).expense_fact)))
     docs = kpi_bundle.manifest_json(m)
-    docs.repartition("ibge_code", "ano").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    by_folder(docs, "ibge_code", "ano").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "ibge_code", "ano"
     ).text(out or run_dir(spark, "kpi-manifest"))
     return m
