@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.functions.amounts import format_brl
-from erario.sinks.tables import empty_partitions
+from erario.sinks.tables import by_folder, empty_partitions
 
 # Column count of each KPI dataset as published (municipality and year included).
 KPI_COLUMNS = {
@@ -99,7 +99,7 @@ def write_dataset(df: DataFrame, path: str, only: DataFrame | None = None) -> No
             if gone:  # one row for each municipality-year of the refresh that lost this KPI
                 empty_partitions(df, path, [r.asDict() for r in gone], "csv")
     (
-        df.repartition("ibge_code", "ano")
+        by_folder(df, "ibge_code", "ano")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if only is None else "dynamic")
         .options(**CSV_OPTIONS)
@@ -178,7 +178,7 @@ def write_bundle(
         write_dataset(_csv_ready(kpi, df), f"{root}/{kpi}", only)
     pv = previews_and_counts(kpis).persist(StorageLevel.MEMORY_AND_DISK)
     (
-        pv.repartition("kpi", "ibge_code", "ano")
+        by_folder(pv, "kpi", "ibge_code", "ano")
         .select("kpi", "ibge_code", "ano", "json")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
@@ -218,7 +218,7 @@ def ptbr_lines(by_entity: DataFrame) -> DataFrame:
 def write_ptbr_files(lines: DataFrame, root: str) -> None:
     """One pt-BR CSV file per municipality-year, lines in order."""
     (
-        lines.repartition("ibge_code", "ano")
+        by_folder(lines, "ibge_code", "ano")
         .sortWithinPartitions("ibge_code", "ano", "line_no")
         .select("ibge_code", "ano", "line")
         .write.mode("overwrite")
@@ -231,13 +231,13 @@ def write_ptbr_files(lines: DataFrame, root: str) -> None:
 def write_report_csvs(rows: DataFrame, root: str) -> None:
     """One CSV file for each report document, under its municipality and file name."""
     named = rows.withColumn("documento", F.regexp_extract("path", r"([^/]+?)(\.\w+)?$", 1))
-    named = named.repartition("ibge_code", "documento").sortWithinPartitions("ibge_code", "documento", "codigo", F.col("subitem").asc_nulls_first())
+    named = by_folder(named, "ibge_code", "documento").sortWithinPartitions("ibge_code", "documento", "codigo", F.col("subitem").asc_nulls_first())
     named.drop("path").write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("ibge_code", "documento").csv(root)
 
 
 def write_coverage(docs: DataFrame, root: str, mode: str = "static") -> None:
     """One coverage JSON for each municipality and year."""
-    docs = docs.repartition("ibge_code", "ano")
+    docs = by_folder(docs, "ibge_code", "ano")
     docs.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("ibge_code", "ano").text(root)
 
 

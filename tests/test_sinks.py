@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import tempfile
 
+from erario.sinks.kpi_bundle import write_dataset
 from erario.sinks.tables import append_new, replace_years
 
 
@@ -29,3 +32,14 @@ def test_append_new_is_idempotent(spark):
     assert first == {"f1": 2, "f2": 1}
     assert again == []
     assert spark.read.parquet(path).count() == 3
+
+
+def test_small_folders_are_written_by_several_tasks(spark):
+    path = tempfile.mkdtemp(prefix="erario-kpi-") + "/kpi"
+    want = [(f"91{m:05d}", 2015 + y, m * y) for m in range(8) for y in range(5)]
+    write_dataset(spark.createDataFrame(want, "ibge_code string, ano int, pago int"), path)
+    files = glob.glob(f"{path}/ibge_code=*/ano=*/part-*.csv")
+    assert len(files) == len({os.path.dirname(f) for f in files}) == len(want)
+    assert len({os.path.basename(f)[:10] for f in files}) > 1  # part-00000 and so on: the number of the task
+    read = spark.read.schema("pago int, ibge_code string, ano int").option("header", "true").csv(path)
+    assert sorted(tuple(r) for r in read.select("ibge_code", "ano", "pago").collect()) == want
