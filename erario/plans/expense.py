@@ -83,7 +83,7 @@ def load_expense_staging(spark: SparkSession, root: str, out: str | None = None)
     Loading again, or after a stop, leaves them as one clean load would. Bad files and the rows added per file are written too.
     """
     L = Landing(spark, root)
-    return write_staging(L.expense_staging, L.exports.quarantine(), out or run_dir(spark, "expense-staging"))
+    return write_staging(L.stored_rows, L.exports.quarantine(), out or run_dir(spark, "expense-staging"))
 
 
 DEFAULT_CUTOFF = date(2026, 1, 1)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from erario.operators.staging import STAGING_SCHEMA, first_seen, merge_batch, new_rows_only, stored_places
 from erario.plans import expense, quality
+from erario.sinks.tables import write_staging
 from tests import bruteforce
 
 
@@ -49,3 +52,13 @@ def test_merging_a_batch_equals_loading_all_at_once(spark):
         staged = staged.join(taken_over, ["id_linha_hash", "file_path"], "left_anti").select("file_path", "line_no", "id_linha_hash")
         staged = staged.union(added.select("file_path", "line_no", "id_linha_hash"))
         assert staged.count() == len(place(staged)) and place(staged) == place(first_seen(_rows(spark, *old, *new)))
+
+
+def test_stages_are_written_from_fingerprinted_rows(spark, tmp_path):
+    stages = {"empenhadas": [("a", 2, "x"), ("b", 2, "x"), ("b", 3, "y")], "pagas": [("c", 2, "z"), ("c", 3, "z")]}
+    parts = [_rows(spark, *rows).withColumn("tipo", F.lit(stage)).drop("dt_extracao") for stage, rows in stages.items()]
+    bad = spark.createDataFrame([], "file_path string, reason string")
+    for _ in range(2):  # the second load adds nothing
+        stored = write_staging(parts[0].unionByName(parts[1]), bad, str(tmp_path))
+        assert sorted((r.file_path, r.line_no) for r in stored.collect()) == [("a", 2), ("b", 3), ("c", 2), ("c", 3)]
+        assert {r.file_path: r.inserted for r in spark.read.parquet(f"{tmp_path}/inserted").collect()} == {"a": 1, "b": 1, "c": 2}
