@@ -139,7 +139,7 @@ def ranked_rows(kpi: str, df: DataFrame) -> DataFrame:
 
 
 def previews_and_counts(kpis: dict[str, DataFrame]) -> DataFrame:
-    """Per (kpi, municipality, year): row count and JSON preview ``{rows, cols, sample}``.
+    """Per (kpi, municipality, year): row count and JSON preview ``{kpi, rows, cols, sample}``.
 
     All KPIs are ranked, unioned and aggregated once; each sample keeps at
     most five rows, so no group is ever gathered whole.
@@ -156,7 +156,9 @@ def previews_and_counts(kpis: dict[str, DataFrame]) -> DataFrame:
         *[x for k in kpis for x in (F.lit(k), F.to_json(F.array(*[F.lit(c) for c in KPI_COLUMNS[k] if c != "ibge_code"])))]
     )
     doc = F.concat(
-        F.lit('{"rows":'),
+        F.lit('{"kpi":"'),
+        F.col("kpi"),
+        F.lit('","rows":'),
         F.col("rows").cast("string"),
         F.lit(',"cols":'),
         F.element_at(cols, F.col("kpi")),
@@ -177,14 +179,7 @@ def write_bundle(
         kpis[kpi] = df
         write_dataset(_csv_ready(kpi, df), f"{root}/{kpi}", only)
     pv = previews_and_counts(kpis).persist(StorageLevel.MEMORY_AND_DISK)
-    (
-        by_folder(pv, "kpi", "ibge_code", "ano")
-        .select("kpi", "ibge_code", "ano", "json")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .partitionBy("kpi", "ibge_code", "ano")
-        .text(f"{root}/_previews")
-    )
+    write_previews(pv, f"{root}/_previews", mode)
     write_coverage(coverage_docs, f"{root}/_coverage", mode)
     return dataset_rows(pv, years, list(kpis))
 
@@ -235,6 +230,22 @@ def write_report_csvs(rows: DataFrame, root: str) -> None:
     named.drop("path").write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("ibge_code", "documento").csv(root)
 
 
+def write_previews(previews: DataFrame, root: str, mode: str = "static") -> None:
+    """One file for each municipality and year, with a line of JSON for each of its datasets.
+
+    A file for each dataset would hold a few hundred bytes, and making it takes far longer than writing them.
+    """
+    (
+        by_folder(previews, "ibge_code", "ano")
+        .sortWithinPartitions("ibge_code", "ano", "kpi")
+        .select("ibge_code", "ano", "json")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", mode)
+        .partitionBy("ibge_code", "ano")
+        .text(root)
+    )
+
+
 def write_coverage(docs: DataFrame, root: str, mode: str = "static") -> None:
     """One coverage JSON for each municipality and year."""
     docs = by_folder(docs, "ibge_code", "ano")
